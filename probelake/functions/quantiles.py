@@ -43,9 +43,9 @@ def _bucket_of(value: str, cuts: str, steps: int) -> Column:
         f"""aggregate(sequence(1, {steps}), named_struct('lo', 0, 'hi', size({cuts})),
               (acc, i) -> CASE
                 WHEN acc.lo >= acc.hi THEN acc
-                WHEN {cuts}[(acc.lo + acc.hi) div 2] < {value}
-                  THEN named_struct('lo', (acc.lo + acc.hi) div 2 + 1, 'hi', acc.hi)
-                ELSE named_struct('lo', acc.lo, 'hi', (acc.lo + acc.hi) div 2) END,
+                WHEN {cuts}[CAST((acc.lo + acc.hi) div 2 AS INT)] < {value}
+                  THEN named_struct('lo', CAST((acc.lo + acc.hi) div 2 AS INT) + 1, 'hi', acc.hi)
+                ELSE named_struct('lo', acc.lo, 'hi', CAST((acc.lo + acc.hi) div 2 AS INT)) END,
               acc -> acc.lo)"""
     )
 
