@@ -10,14 +10,12 @@ Two forms:
 * :func:`nearest_rank` picks from a sorted array. Use it for groups with a
   physical bound, such as the die of one wafer.
 * :func:`exact_quantiles` works on groups of any size. It never gathers a group
-  in one task: a mergeable sketch cuts each group into ordered buckets, bucket
-  counts locate the bucket holding each wanted rank, and only the values of those
-  buckets are ranked.
+  in one task: a mergeable sketch brackets each wanted rank, and only the few
+  values inside the bracket are ranked.
 """
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -37,68 +35,78 @@ def nearest_rank(sorted_values: Column, p: float) -> Column:
     return F.when(n > 0, F.element_at(sorted_values, rank_for(p, n).cast("int")))
 
 
-def _bucket_of(value: str, cuts: str, steps: int) -> Column:
-    """Number of entries of the ascending array ``cuts`` that are below ``value``."""
-    return F.expr(
-        f"""aggregate(sequence(1, {steps}), named_struct('lo', 0, 'hi', size({cuts})),
-              (acc, i) -> CASE
-                WHEN acc.lo >= acc.hi THEN acc
-                WHEN {cuts}[CAST((acc.lo + acc.hi) div 2 AS INT)] < {value}
-                  THEN named_struct('lo', CAST((acc.lo + acc.hi) div 2 AS INT) + 1, 'hi', acc.hi)
-                ELSE named_struct('lo', acc.lo, 'hi', CAST((acc.lo + acc.hi) div 2 AS INT)) END,
-              acc -> acc.lo)"""
-    )
-
-
 def exact_quantiles(
     df: DataFrame,
     keys,
     value: str,
     probs: dict[str, float],
-    buckets: int = 256,
+    accuracy: int = 1000,
 ) -> DataFrame:
     """Exact nearest-rank percentiles of ``value`` per ``keys``.
 
     Returns one row per group with at least one non-NULL value: the keys, ``n``
     and one column per entry of ``probs`` (output name to probability).
+
+    Three steps, none of which gathers a group in one task:
+
+    1. a mergeable sketch per group (``percentile_approx``, rank error at most
+       ``n / accuracy``) gives, for each wanted rank, a bracket of two values
+       taken ``3 / accuracy`` below and above it, so the exact answer lies inside;
+    2. one pass over the values counts those below each bracket and keeps only
+       the values inside it (about ``6 n / accuracy`` per percentile);
+    3. the kept values are counted per distinct value and ranked, and the
+       answer is the first value whose running count reaches the wanted rank.
     """
     keys = list(keys)
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-
-    grid = [i / buckets for i in range(1, buckets)]
+    margin = 3.0 / accuracy
+    names = list(probs)
+    points = []
+    for name in names:
+        p = probs[name]
+        points += [max(0.0, p - margin), min(1.0, p + margin)]
     sketch = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.array_distinct(F.percentile_approx("_v", grid, buckets * 64)).alias("_cuts"),
-    )
-    steps = int(math.ceil(math.log2(buckets + 1))) + 1
-    placed = vals.join(sketch.select(*keys, "_cuts"), keys).select(
-        *keys, "_v", _bucket_of("_v", "_cuts", steps).alias("_b")
+        F.percentile_approx("_v", points, accuracy).alias("_pts"),
     )
-
-    per_bucket = placed.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = per_bucket.withColumn("_cum", F.sum("_c").over(w))
-
-    wanted = sketch.select(
+    brackets = sketch.select(
         *keys,
         "_n",
         F.explode(
-            F.array(*[F.struct(F.lit(name).alias("_q"), rank_for(p, F.col("_n")).alias("_k")) for name, p in probs.items()])
-        ).alias("_want"),
-    ).select(*keys, "_n", "_want._q", "_want._k")
-    targets = wanted.join(cumulative, keys).where(
-        (F.col("_cum") - F.col("_c") < F.col("_k")) & (F.col("_k") <= F.col("_cum"))
-    ).select(*keys, "_n", "_q", "_b", (F.col("_k") - (F.col("_cum") - F.col("_c"))).alias("_r"))
-
-    in_targets = placed.join(targets.select(*keys, "_b").distinct(), keys + ["_b"], "left_semi")
-    value_counts = in_targets.groupBy(*keys, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
-    wv = Window.partitionBy(*keys, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = value_counts.withColumn("_vcum", F.sum("_vc").over(wv))
-    picked = targets.join(ranked, keys + ["_b"]).where(
-        (F.col("_vcum") - F.col("_vc") < F.col("_r")) & (F.col("_r") <= F.col("_vcum"))
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(name).alias("_q"),
+                        rank_for(probs[name], F.col("_n")).alias("_k"),
+                        F.when(F.lit(probs[name] - margin <= 0), F.lit(None).cast("double"))
+                        .otherwise(F.col("_pts")[2 * i])
+                        .alias("_lo"),
+                        F.when(F.lit(probs[name] + margin >= 1), F.lit(None).cast("double"))
+                        .otherwise(F.col("_pts")[2 * i + 1])
+                        .alias("_hi"),
+                    )
+                    for i, name in enumerate(names)
+                ]
+            )
+        ).alias("_b"),
+    ).select(*keys, "_n", "_b.*")
+
+    placed = vals.join(brackets, keys)
+    below = F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))
+    inside = ~below & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
+    counts = placed.groupBy(*keys, "_q").agg(F.count_if(below).alias("_below"))
+    candidates = placed.where(inside).groupBy(*keys, "_q", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(*keys, "_q").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = candidates.withColumn("_cum", F.sum("_c").over(w))
+    picked = (
+        ranked.join(counts, keys + ["_q"])
+        .join(brackets.select(*keys, "_q", "_n", "_k"), keys + ["_q"])
+        .where(
+            (F.col("_below") + F.col("_cum") - F.col("_c") < F.col("_k"))
+            & (F.col("_k") <= F.col("_below") + F.col("_cum"))
+        )
     )
-    out = picked.groupBy(*keys).agg(
+    return picked.groupBy(*keys).agg(
         F.first("_n").alias("n"),
-        *[F.max(F.when(F.col("_q") == name, F.col("_v"))).alias(name) for name in probs],
+        *[F.max(F.when(F.col("_q") == name, F.col("_v"))).alias(name) for name in names],
     )
-    return out

@@ -33,13 +33,21 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate and output tables beneath it so that every executor
-    can read them back. A session without the setting is a configuration error.
+    can read them back, and ``DataFrame.checkpoint`` cuts lineage there. On a
+    cluster a session without the setting is a configuration error; a
+    single-machine (``local``) session gets a private scratch folder instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        import tempfile
+
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="probelake-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
