@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from probelake.operators import features as feat
 from probelake.sources import tables
@@ -29,14 +28,12 @@ def write_wafer_features(
     spark: SparkSession, die: DataFrame, out_path: str, fmt: str = "parquet"
 ) -> tuple[int, int]:
     """Replace the wafer feature table at ``out_path``; return (die rows read, wafer rows written)."""
-    seen = Observation("die_rows_read")
-    counted = die.observe(seen, F.count(F.lit(1)).alias("rows"))
+    die_rows = die.count()
+    log.info("read %d die rows", die_rows)
     written = tables.write_partitioned(
-        feat.wafer_features(counted), out_path, FEATURE_PARTITIONS, mode="overwrite", fmt=fmt,
+        feat.wafer_features(die), out_path, FEATURE_PARTITIONS, mode="overwrite", fmt=fmt,
         label="wafer rows",
     )
-    die_rows = int(seen.get["rows"])
-    log.info("read %d die rows", die_rows)
     return die_rows, written
 
 
