@@ -30,13 +30,13 @@ def _count_if(cond: Column) -> Column:
     return F.count_if(cond).cast("long")
 
 
-def with_wafer_extent(die: DataFrame) -> DataFrame:
+def with_wafer_extent(die: DataFrame, extra_keys=()) -> DataFrame:
     """Add ``max_x`` and ``max_y``, taken over all rows of ``(lot_id, wafer_id)``.
 
     The extent deliberately ignores ``device``: a wafer id names one physical
     wafer whatever device string its rows carry.
     """
-    w = Window.partitionBy("lot_id", "wafer_id")
+    w = Window.partitionBy("lot_id", "wafer_id", *extra_keys)
     return die.withColumns({"max_x": F.max("die_x").over(w), "max_y": F.max("die_y").over(w)})
 
 
@@ -74,15 +74,19 @@ def _bin_histogram(bins: Column) -> Column:
     )
 
 
-def wafer_features(die: DataFrame, tests=CORE_TESTS, edge_width: int = EDGE_WIDTH) -> DataFrame:
+def wafer_features(die: DataFrame, tests=CORE_TESTS, edge_width: int = EDGE_WIDTH, extra_keys=()) -> DataFrame:
     """One row per ``(lot_id, wafer_id, device)`` with yield, bins, zones and test statistics.
 
     Every row counts, repeats and re-probes included. Test values are read under
-    their exact map key; absent and NULL values are skipped.
+    their exact map key; absent and NULL values are skipped. ``extra_keys``
+    computes the table separately per value of those columns (for example per
+    snapshot of a history); they are returned first.
     """
+    extra_keys = list(extra_keys)
     passed = F.col("bin") == PASS_BIN
     flags = zone_flags(edge_width)
-    staged = with_wafer_extent(die).select(
+    staged = with_wafer_extent(die, extra_keys).select(
+        *extra_keys,
         *WAFER_KEY,
         "die_x",
         "die_y",
@@ -122,7 +126,7 @@ def wafer_features(die: DataFrame, tests=CORE_TESTS, edge_width: int = EDGE_WIDT
             F.max(v).alias(f"parametric_max_{t}"),
             F.array_sort(F.collect_list(v)).alias(f"_sorted_{t}"),
         ]
-    grouped = staged.groupBy(*WAFER_KEY).agg(*aggs)
+    grouped = staged.groupBy(*extra_keys, *WAFER_KEY).agg(*aggs)
 
     out = {
         "wafer_yield": _ratio(F.col("passed_die"), F.col("total_die")),
@@ -139,7 +143,9 @@ def wafer_features(die: DataFrame, tests=CORE_TESTS, edge_width: int = EDGE_WIDT
         out[f"quadrant_q{q}_yield"] = _ratio(F.col(f"_q{q}_passed"), F.col(f"_q{q}_total"))
     result = grouped.withColumns(out)
     if tuple(tests) == CORE_TESTS:
-        return result.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in WAFER_FEATURES.fields])
+        return result.select(
+            *extra_keys, *[F.col(f.name).cast(f.dataType).alias(f.name) for f in WAFER_FEATURES.fields]
+        )
     keep = [c for c in result.columns if not c.startswith("_")]
     return result.select(*keep)
 

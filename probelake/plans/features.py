@@ -66,3 +66,34 @@ def lot_features_build(
     out = out_path or tables.fresh_location(spark, "lot_features")
     tables.write_partitioned(lots, out, FEATURE_PARTITIONS, mode="overwrite", label="lot rows")
     return tables.read_managed(spark, out, "lot_features")
+
+
+def incremental_features(
+    spark: SparkSession, die: DataFrame, existing: DataFrame, day: str, out_path: str | None = None
+) -> DataFrame:
+    """Refresh the wafer table for one ingestion day and store the merged table at a new location.
+
+    Wafers that received rows on ``day`` (UTC) are recomputed from all their
+    rows ingested up to the end of that day; all other rows of ``existing`` are
+    kept. A recomputed wafer may move to another date partition.
+    """
+    from probelake.functions.timeparts import utc_timestamp
+    from probelake.operators.upkeep import merge_by_key
+    from pyspark.sql import functions as F
+
+    start = utc_timestamp(day)
+    end = F.timestamp_add("DAY", F.lit(1), start)
+    ingested = F.col("ingestion_timestamp")
+    touched = die.where((ingested >= start) & (ingested < end)).select("lot_id", "wafer_id").distinct()
+    rows = die.where(ingested < end).join(touched, ["lot_id", "wafer_id"], "left_semi")
+    merged = merge_by_key(existing, feat.wafer_features(rows))
+    out = out_path or tables.fresh_location(spark, "wafer_features_refreshed")
+    tables.write_partitioned(merged, out, FEATURE_PARTITIONS, mode="overwrite", label="wafer rows")
+    return read_wafer_features(spark, out)
+
+
+def features_as_of(history: DataFrame, as_of: str) -> DataFrame:
+    """The wafer table as it stood at ``as_of`` from an append-only history tagged with ``version_ts``."""
+    from probelake.operators.upkeep import latest_versions
+
+    return latest_versions(history, as_of).select(*MANAGED_TABLES["wafer_features"][0].fieldNames())

@@ -118,39 +118,57 @@ def _fit_scorer(spark, data_dir, name, kind, names, wafers, lots):
     return score_value
 
 
-def route_and_score(spark: SparkSession, data_dir: str, with_confidence: bool = False) -> DataFrame:
-    """Score each valid vector with the Production version of the model its key names."""
+ROUTED_COLUMNS = ["request_id", "position", "model_key", "model_name", "model_version", "output_kind",
+                  "feature_names", "metadata", "features"]
+
+
+def build_router(spark: SparkSession, data_dir: str):
+    """Fit every catalog model once; return a function scoring exploded request vectors.
+
+    The returned function takes rows of :func:`probelake.operators.scoring.explode_vectors`
+    and gives one row per vector with the routed model version, a status and the prediction.
+    """
     catalog = tables.read_table(spark, data_dir, "model_catalog")
-    versions = tables.read_table(spark, data_dir, "model_versions")
-    vectors = scoring.explode_vectors(_validated(spark, data_dir)).join(
-        scoring.production_versions(versions), "model_name", "left"
-    ).persist()
-    columns = ["request_id", "position", "model_key", "model_name", "model_version", "output_kind",
-               "feature_names", "metadata", "features"]
-    unrouted = vectors.where(F.col("model_version").isNull()).select(
-        *columns, F.lit("no_production_model").alias("status"), F.lit(None).cast("double").alias("prediction"),
-        F.lit(None).cast("double").alias("confidence"),
-    )
-    parts = [unrouted]
+    production = scoring.production_versions(tables.read_table(spark, data_dir, "model_versions"))
     wafers, lots = _tables(spark, data_dir)
-    entries = catalog.select("model_name", "output_kind", "feature_names").distinct().collect()
-    for entry in entries:
-        rows = vectors.where((F.col("model_name") == entry["model_name"]) & F.col("model_version").isNotNull())
-        scorer = _fit_scorer(
+    scorers = {}
+    for entry in catalog.select("model_name", "output_kind", "feature_names").distinct().collect():
+        scorers[entry["model_name"]] = _fit_scorer(
             spark, data_dir, entry["model_name"], entry["output_kind"], list(entry["feature_names"]), wafers, lots
         )
-        scored = scorer(rows.select(*columns))
-        parts.append(
-            scored.select(*columns, F.lit("scored").alias("status"), F.col("prediction").cast("double"), "confidence")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    keep = ["request_id", F.col("position").cast("int").alias("position"), "model_key", "model_name",
-            F.col("model_version").cast("int").alias("model_version"), "status", "prediction"]
-    if with_confidence:
-        keep += ["output_kind", "feature_names", "metadata", "features", "confidence"]
-    return out.select(*keep)
+
+    def route(vectors: DataFrame, with_confidence: bool = False) -> DataFrame:
+        routed = vectors.join(production, "model_name", "left")
+        parts = [
+            routed.where(F.col("model_version").isNull()).select(
+                *ROUTED_COLUMNS, F.lit("no_production_model").alias("status"),
+                F.lit(None).cast("double").alias("prediction"), F.lit(None).cast("double").alias("confidence"),
+            )
+        ]
+        for name, scorer in scorers.items():
+            rows = routed.where((F.col("model_name") == name) & F.col("model_version").isNotNull())
+            scored = scorer(rows.select(*ROUTED_COLUMNS))
+            parts.append(
+                scored.select(*ROUTED_COLUMNS, F.lit("scored").alias("status"),
+                              F.col("prediction").cast("double"), "confidence")
+            )
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        keep = ["request_id", F.col("position").cast("int").alias("position"), "model_key", "model_name",
+                F.col("model_version").cast("int").alias("model_version"), "status", "prediction"]
+        if with_confidence:
+            keep += ["output_kind", "feature_names", "metadata", "features", "confidence"]
+        return out.select(*keep)
+
+    return route
+
+
+def route_and_score(spark: SparkSession, data_dir: str, with_confidence: bool = False) -> DataFrame:
+    """Score each valid vector with the Production version of the model its key names."""
+    route = build_router(spark, data_dir)
+    vectors = scoring.explode_vectors(_validated(spark, data_dir)).persist()
+    return route(vectors, with_confidence)
 
 
 def prediction_log_append(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
