@@ -17,24 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from probelake.operators.alerting import GAUGE_RULES
 from probelake.operators.series import series_id
 from probelake.sources import tables
 from probelake.streaming.sources import run_available, table_stream
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Gauge rules: (rule, metric, job label or None, comparison, threshold, hold seconds, severity).
-GAUGE_RULES = (
-    ("ScoringServiceDown", "service_up", "scoring-api", "==", 0.0, 120, "critical"),
-    ("ConsumerLagHigh", "consumer_lag", None, ">", 1000.0, 600, "warning"),
-    ("BrokerDown", "service_up", "broker", "==", 0.0, 120, "critical"),
-    ("SchedulerDown", "service_up", "scheduler", "==", 0.0, 300, "critical"),
-    ("DatabaseConnectionsHigh", "db_connections", None, ">", 80.0, 300, "warning"),
-    ("DatabaseDown", "service_up", "database", "==", 0.0, 120, "critical"),
-    ("DailyCostHigh", "cost_usd_daily", None, ">", 10.0, 3600, "warning"),
-    ("MonthlyCostHigh", "cost_usd_monthly", None, ">", 100.0, 3600, "critical"),
-)
-
 OUTPUT = "rule string, series string, ts timestamp, from_state string, to_state string, severity string"
 STATE = "status string, since timestamp"
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from probelake.sources import messages, tables
 from probelake.streaming.sources import run_available
 
+BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 OUTPUT = "file_name string, n_bytes bigint, decodes boolean, part_records bigint"
 
 
@@ -39,7 +40,12 @@ def describe_files(files: DataFrame) -> DataFrame:
 
 def ingest_folder(spark: SparkSession, folder: str, out_root: str, glob: str = "*") -> DataFrame:
     """Process every file in ``folder`` not seen in earlier runs; return all results so far."""
-    stream = spark.readStream.format("binaryFile").option("pathGlobFilter", glob).load(folder)
+    stream = (
+        spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE)
+        .option("pathGlobFilter", glob)
+        .load(folder)
+    )
     q = (
         describe_files(stream)
         .writeStream.format("parquet")
