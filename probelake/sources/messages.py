@@ -5,9 +5,9 @@ names the lot, wafer and device. Each ``parts`` record becomes one die row; the
 ``tests`` records with the same ``(x, y, td)`` form the die's measurement map.
 
 Decoding is a projection, with no shuffle: per message, the test records are
-put in one lookup map keyed by position, touchdown and test name, and each part
-looks up the test names present in its message. Messages that do not decode
-are dead letters, each with the first reason that applies.
+sorted once by position and touchdown, and each part finds its own run of
+records by binary search. Messages that do not decode are dead letters, each
+with the first reason that applies.
 """
 
 from __future__ import annotations
@@ -101,37 +101,59 @@ def failure_reason() -> Column:
     )
 
 
-def _position_key(x, y, td, name) -> Column:
-    return F.concat_ws("|", x.cast("string"), y.cast("string"), td.cast("string"), name)
+def _bound(sorted_tests: str, key: Column, strict: bool, steps: int = 25) -> Column:
+    """Binary search in the tests sorted by position: how many have a position below
+    ``key`` (``strict``) or at or below it."""
+    op = "<" if strict else "<="
+    return F.aggregate(
+        F.sequence(F.lit(1), F.lit(steps)),
+        F.struct(F.lit(0).alias("lo"), F.size(sorted_tests).alias("hi")),
+        lambda acc, _: F.when(acc["lo"] >= acc["hi"], acc).otherwise(
+            F.when(
+                _compare(F.get(F.col(sorted_tests), ((acc["lo"] + acc["hi"]) / 2).cast("int"))["k"], key, op),
+                F.struct((((acc["lo"] + acc["hi"]) / 2).cast("int") + 1).alias("lo"), acc["hi"].alias("hi")),
+            ).otherwise(F.struct(acc["lo"].alias("lo"), ((acc["lo"] + acc["hi"]) / 2).cast("int").alias("hi")))
+        ),
+        lambda acc: acc["lo"],
+    )
+
+
+def _compare(a: Column, b: Column, op: str) -> Column:
+    return a < b if op == "<" else a <= b
 
 
 def die_rows(decoded: DataFrame, measurement_type: str = "double") -> DataFrame:
-    """One row per part record of decodable messages (``with_document`` output, reasons NULL)."""
-    tests = F.col("_doc.tests")
-    lookup = F.map_from_entries(
-        F.transform(tests, lambda t: F.struct(_position_key(t["x"], t["y"], t["td"], t["name"]), t["result"]))
+    """One row per part record of decodable messages (``with_document`` output, reasons NULL).
+
+    The message's test records are sorted once by ``(x, y, td, name)``; each
+    part finds its own run of records with two binary searches, so decoding
+    stays linear-logarithmic in the size of the file and needs no shuffle.
+    """
+    tests = F.coalesce(F.col("_doc.tests"), F.array())
+    keyed = F.array_sort(
+        F.transform(
+            tests,
+            lambda t: F.struct(
+                F.struct(t["x"].alias("x"), t["y"].alias("y"), t["td"].alias("td")).alias("k"),
+                t["name"].alias("name"),
+                t["result"].alias("result"),
+            ),
+        )
     )
-    names = F.array_distinct(F.transform(tests, lambda t: t["name"]))
     staged = decoded.select(
         F.coalesce(message_key_text(), F.col("_doc.file")).alias("stdf_filename"),
         F.col("_doc.header").alias("h"),
         F.col("_doc.parts").alias("parts"),
-        F.coalesce(lookup, F.create_map().cast("map<string,double>")).alias("_lookup"),
-        F.coalesce(names, F.array().cast("array<string>")).alias("_names"),
+        keyed.alias("_tests"),
     )
 
     def measured(p):
-        present = F.filter(
-            F.col("_names"), lambda n: F.map_contains_key(F.col("_lookup"), _position_key(p["x"], p["y"], p["td"], n))
-        )
+        key = F.struct(p["x"].alias("x"), p["y"].alias("y"), p["td"].alias("td"))
+        lo = _bound("_tests", key, strict=True)
+        hi = _bound("_tests", key, strict=False)
+        run = F.slice("_tests", lo + 1, hi - lo)
         return F.map_from_entries(
-            F.transform(
-                present,
-                lambda n: F.struct(
-                    n.alias("key"),
-                    F.col("_lookup")[_position_key(p["x"], p["y"], p["td"], n)].cast(measurement_type).alias("value"),
-                ),
-            )
+            F.transform(run, lambda e: F.struct(e["name"].alias("key"), e["result"].cast(measurement_type).alias("value")))
         )
 
     dies = F.transform(F.col("parts"), lambda p: F.struct(p.alias("p"), measured(p).alias("m")))
