@@ -48,6 +48,24 @@ def training_extract(
     return wafers.where((F.col("device") == device) & (F.col("last_test_timestamp") >= start))
 
 
+def extract_from_die(die: DataFrame, device: str = "DX7100", as_of: str = "2026-06-02", days: int = 90) -> DataFrame:
+    """:func:`training_extract` computed from die rows, touching only the wafers it can keep.
+
+    A wafer row of ``device`` is kept when its latest test is recent enough, so
+    it has at least one die row of that device in the window. Those wafers are
+    found with a filter the scan can push down, and only their rows (all
+    devices, all times, so extents stay exact) go through the feature aggregate.
+    """
+    from probelake.operators.features import wafer_features
+
+    start = F.timestamp_add("DAY", F.lit(-days), utc_timestamp(as_of))
+    recent = die.where((F.col("device") == device) & (F.col("test_timestamp") >= start)).select(
+        "lot_id", "wafer_id"
+    ).distinct()
+    rows = die.join(recent, ["lot_id", "wafer_id"], "left_semi")
+    return training_extract(wafer_features(rows), device, as_of, days)
+
+
 def feature_array(cols=FEATURES) -> F.Column:
     return F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols])
 

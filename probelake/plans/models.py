@@ -28,7 +28,7 @@ def training_extract(spark: SparkSession, data_dir: str, device=DEVICE, as_of=AS
                      out_path: str | None = None) -> DataFrame:
     """Freeze the last ``days`` of one device's wafer features and read the frozen copy back."""
     out = out_path or tables.fresh_location(spark, "training_extract")
-    extract = training.training_extract(wafer_table(spark, data_dir), device, as_of, days)
+    extract = training.extract_from_die(die_table(spark, data_dir), device, as_of, days)
     rows = tables.write_partitioned(extract, out, ["year", "month", "day"], mode="overwrite", label="extract rows")
     log.info("training extract: %d rows", rows)
     return tables.read_managed(spark, out, "wafer_features")

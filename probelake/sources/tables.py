@@ -23,10 +23,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one source table of ``data_dir`` with its contract schema."""
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one source table of ``data_dir`` with its contract schema.
+
+    A table stored in fewer splits than the cluster has cores (a single small
+    file, say) would run every map-side step in that many tasks; with
+    ``spread`` it is redistributed over the default parallelism first. A large
+    table already has enough splits and is left as scanned, so this costs a
+    shuffle only where the data is small.
+    """
     schema = schemas.SOURCE_TABLES[name]
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    df = spark.read.schema(schema).parquet(table_path(data_dir, name))
+    if spread:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
 
 
 def shared_root(spark: SparkSession) -> str:

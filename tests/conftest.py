@@ -104,3 +104,13 @@ def assert_same_rows(df, sql: str, data_dir: str, exclude=(), digits: int = 9):
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):
         assert g == e, (keep, g, e)
+
+
+def assert_same_frames(got, want, exclude=(), digits: int = 9):
+    """Two DataFrames hold the same rows, in any order, floats compared to ``digits`` significant digits."""
+    keep = [c for c in want.columns if c not in exclude]
+    a = sorted((tuple(_norm(v, digits) for v in r) for r in got.select(*keep).collect()), key=_key)
+    b = sorted((tuple(_norm(v, digits) for v in r) for r in want.select(*keep).collect()), key=_key)
+    assert len(a) == len(b), (len(a), len(b))
+    for x, y in zip(a, b):
+        assert x == y, (keep, x, y)

@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from conftest import assert_same_frames, assert_same_rows
 from probelake.operators import registry, training
 from probelake.plans import models as jobs
 
@@ -85,3 +85,16 @@ def test_yield_regression_terms(spark, data_dir):
 def test_lot_anomalies_in_range(spark, data_dir):
     scores = jobs.lot_anomalies(spark, data_dir).collect()
     assert scores and all(0 < r.anomaly_score <= 1 for r in scores)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_extract_from_die_equals_filtered_table(spark, folder):
+    from probelake.operators import features as feat
+    from probelake.sources import tables
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    die = tables.read_table(spark, d, "die_results")
+    for device, as_of in (("DX7100", "2026-06-02"), ("MC3300", "2026-05-20")):
+        fast = training.extract_from_die(die, device, as_of)
+        full = training.training_extract(feat.wafer_features(die), device, as_of)
+        assert_same_frames(fast, full, exclude=("feature_timestamp",))
