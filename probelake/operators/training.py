@@ -33,7 +33,10 @@ FEATURES = (
     "quadrant_q4_yield",
 )
 PASS_THRESHOLD = 0.85
-FOREST = {"numTrees": 100, "maxDepth": 10, "seed": 42}
+# Forest settings: 100 trees of depth 10, seed 42. Every feature is a split
+# candidate at every node, so trees differ by their bootstrap samples only; with
+# a few dozen wafers a decisive feature is then found by every tree.
+FOREST = {"numTrees": 100, "maxDepth": 10, "seed": 42, "featureSubsetStrategy": "all"}
 
 
 def training_extract(
