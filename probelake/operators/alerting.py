@@ -54,7 +54,7 @@ def alert_evaluation(samples: DataFrame, log: DataFrame) -> DataFrame:
     gauges = distinct.where(
         F.col("metric").isin(sorted({r[1] for r in GAUGE_RULES}))
     ).select("series", "ts", "value", "metric", F.col("labels")["job"].alias("job"))
-    grid = series.as_of_grid(gauges, EVAL_STEP, 300, keep=["metric", "job"]).persist()
+    grid = series.as_of_grid(gauges, EVAL_STEP, 300, keep=["metric", "job"])
     for rule, metric, job, op, threshold, hold, severity in GAUGE_RULES:
         sel = F.col("metric") == metric
         if job is not None:
@@ -83,7 +83,7 @@ def alert_evaluation(samples: DataFrame, log: DataFrame) -> DataFrame:
     )
     parts.append(_episodes(quality, "DataQualityFailures", "warning", 60, 1800))
 
-    util = series.resource_utilization(samples).persist()
+    util = series.resource_utilization(samples)
     for rule, col, op, threshold, hold, severity in (
         ("HighCpuUsage", "cpu_used_pct", ">", 90.0, 600, "warning"),
         ("HighMemoryUsage", "mem_used_pct", ">", 90.0, 600, "warning"),

@@ -57,7 +57,9 @@ def pass_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The wafer-pass forest as the weekly retraining fits it (without the gate)."""
     matrix = training_matrix(spark, data_dir).persist()
     split = training.stratified_split(matrix)
-    return _fit_pass_forest(spark, matrix, split, data_dir)
+    model = _fit_pass_forest(spark, matrix, split, data_dir)
+    matrix.unpersist()
+    return model
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str, device=DEVICE, as_of=AS_OF,
@@ -142,6 +144,8 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, device=DEVICE, as_of
     new_versions = registry.stage_transition(all_versions, decision)
     new_versions.write.mode("overwrite").parquet(f"{root}/model_versions")
     chosen = decision.first()
+    split.unpersist()
+    matrix.unpersist()
     return spark.createDataFrame(
         [
             (
@@ -180,7 +184,7 @@ def bin_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = wafers.join(bins, list(WAFER_KEY)).select(
         *WAFER_KEY, "majority_bin", training.feature_array().alias("features")
     )
-    split = training.three_way_split(labelled).persist()
+    split = training.three_way_split(labelled)
     classes = [r[0] for r in split.select("majority_bin").distinct().orderBy("majority_bin").collect()]
     index = {b: i for i, b in enumerate(classes)}
     mapping = F.create_map(*[x for b, i in index.items() for x in (F.lit(b), F.lit(float(i)))])

@@ -59,7 +59,7 @@ def _tables(spark: SparkSession, data_dir: str):
     wafers = feat.wafer_features(die)
     bins = spatial.majority_bin(die).select(*WAFER_KEY, "majority_bin")
     lots = feat.lot_features(wafers)
-    return wafers.join(bins, list(WAFER_KEY)).persist(), lots.persist()
+    return wafers.join(bins, list(WAFER_KEY)).persist(), lots.persist()  # released once the models are fitted
 
 
 def _fit_scorer(spark, data_dir, name, kind, names, wafers, lots):
@@ -136,6 +136,8 @@ def build_router(spark: SparkSession, data_dir: str):
         scorers[entry["model_name"]] = _fit_scorer(
             spark, data_dir, entry["model_name"], entry["output_kind"], list(entry["feature_names"]), wafers, lots
         )
+    wafers.unpersist()
+    lots.unpersist()
 
     def route(vectors: DataFrame, with_confidence: bool = False) -> DataFrame:
         routed = vectors.join(production, "model_name", "left")
@@ -167,7 +169,7 @@ def build_router(spark: SparkSession, data_dir: str):
 def route_and_score(spark: SparkSession, data_dir: str, with_confidence: bool = False) -> DataFrame:
     """Score each valid vector with the Production version of the model its key names."""
     route = build_router(spark, data_dir)
-    vectors = scoring.explode_vectors(_validated(spark, data_dir)).persist()
+    vectors = scoring.explode_vectors(_validated(spark, data_dir))
     return route(vectors, with_confidence)
 
 
