@@ -109,8 +109,8 @@ def spatial_pattern(die: DataFrame, min_contrast: float = 0.15, min_fails: int =
     * ``center``: the core (radius below 0.35) against the rest;
     * ``ring``: the band 0.5 to 0.75 against the rest;
     * ``quadrant``: the worst quadrant against the other three;
-    * ``scratch``: failing die lying on a line, measured by the absolute
-      correlation of their coordinates times the share of fails they make up.
+    * ``scratch``: failing die lying on one line in any direction, from the
+      eigenvalues of their coordinate covariance (full score from ten die).
 
     The strongest contrast names the pattern when it reaches ``min_contrast`` and
     the wafer has at least ``min_fails`` failing die; otherwise the wafer is
@@ -148,11 +148,18 @@ def spatial_pattern(die: DataFrame, min_contrast: float = 0.15, min_fails: int =
     fy = F.when(F.col("fail"), F.col("y"))
     aggs += [
         F.covar_pop(fx, fy).alias("_cov"),
-        F.stddev_pop(fx).alias("_sx"),
-        F.stddev_pop(fy).alias("_sy"),
+        F.var_pop(fx).alias("_vx"),
+        F.var_pop(fy).alias("_vy"),
     ]
-    agg = staged.groupBy(*WAFER_KEY).agg(*aggs).withColumn(
-        "fail_xy_corr", F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy"))
+    agg = staged.groupBy(*WAFER_KEY).agg(*aggs)
+    # Collinearity of the failing die: 1 - (small / large eigenvalue) of their
+    # coordinate covariance; 1 for die on one line of any direction, near 0 for
+    # a round cloud.
+    half_trace = (F.col("_vx") + F.col("_vy")) / 2
+    spread = F.sqrt(((F.col("_vx") - F.col("_vy")) / 2) ** 2 + F.col("_cov") ** 2)
+    agg = agg.withColumn(
+        "fail_linearity",
+        F.when(half_trace > 0, 1 - F.try_divide(half_trace - spread, half_trace + spread)),
     )
 
     def rate(f, n):
@@ -173,7 +180,8 @@ def spatial_pattern(die: DataFrame, min_contrast: float = 0.15, min_fails: int =
         "center": contrast("center"),
         "ring": contrast("ring"),
         "quadrant": worst_q - others_mean,
-        "scratch": F.coalesce(F.abs(F.col("fail_xy_corr")), F.lit(0.0)) * F.least(F.lit(1.0), F.col("fails") / 20.0),
+        "scratch": F.greatest(F.lit(0.0), (F.coalesce(F.col("fail_linearity"), F.lit(0.0)) - 0.9) / 0.1)
+        * F.least(F.lit(1.0), F.col("fails") / 10.0),
     }
     ranked = F.array_sort(
         F.array(*[F.struct((-s).alias("neg"), F.lit(name).alias("pattern")) for name, s in scores.items()])
