@@ -41,23 +41,32 @@ def exact_quantiles(
     value: str,
     probs: dict[str, float],
     accuracy: int = 1000,
+    group_aggs: dict | None = None,
+    value_counts: dict | None = None,
 ) -> DataFrame:
     """Exact nearest-rank percentiles of ``value`` per ``keys``.
 
-    Returns one row per group with at least one non-NULL value: the keys, ``n``
-    and one column per entry of ``probs`` (output name to probability).
-
-    Three steps, none of which gathers a group in one task:
-
-    1. a mergeable sketch per group (``percentile_approx``, rank error at most
-       ``n / accuracy``) gives, for each wanted rank, a bracket of two values
-       taken ``3 / accuracy`` below and above it, so the exact answer lies inside;
-    2. one pass over the values counts those below each bracket and keeps only
-       the values inside it (about ``6 n / accuracy`` per percentile);
-    3. the kept values are counted per distinct value and ranked, and the
-       answer is the first value whose running count reaches the wanted rank.
+    Returns one row per group with at least one non-NULL value: the keys, ``n``,
+    one column per entry of ``probs`` (output name to probability), and the
+    optional extras below.
+
+    Two passes over the values, neither of which gathers a group in one task:
+
+    1. one grouped aggregate computes ``n`` and a mergeable sketch
+       (``percentile_approx``, rank error at most ``n / accuracy``) giving, for
+       each wanted rank, a bracket of two values taken ``3 / accuracy`` below
+       and above it, so the exact answer lies inside; ``group_aggs`` (name to
+       aggregate column) are computed in the same aggregate;
+    2. the values joined to their group's brackets are counted below each
+       bracket and only those inside it (about ``6 n / accuracy`` per percentile)
+       are kept, counted per distinct value and ranked; the answer is the first
+       value whose running count reaches the wanted rank. ``value_counts`` (name
+       to a function of the value column, returning a condition that may use the
+       ``group_aggs`` columns) are counted in this same pass.
     """
     keys = list(keys)
+    group_aggs = group_aggs or {}
+    value_counts = value_counts or {}
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     margin = 3.0 / accuracy
     names = list(probs)
@@ -68,10 +77,12 @@ def exact_quantiles(
     sketch = vals.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx("_v", points, accuracy).alias("_pts"),
+        *[agg.alias(name) for name, agg in group_aggs.items()],
     )
     brackets = sketch.select(
         *keys,
         "_n",
+        *group_aggs,
         F.explode(
             F.array(
                 *[
@@ -89,24 +100,28 @@ def exact_quantiles(
                 ]
             )
         ).alias("_b"),
-    ).select(*keys, "_n", "_b.*")
+    ).select(*keys, "_n", *group_aggs, "_b.*")
 
     placed = vals.join(brackets, keys)
     below = F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))
     inside = ~below & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
-    counts = placed.groupBy(*keys, "_q").agg(F.count_if(below).alias("_below"))
+    first = F.col("_q") == names[0]
+    counts = placed.groupBy(*keys, "_q").agg(
+        F.count_if(below).alias("_below"),
+        *[F.count_if(first & cond(F.col("_v"))).alias(name) for name, cond in value_counts.items()],
+    )
     candidates = placed.where(inside).groupBy(*keys, "_q", "_v").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys, "_q").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = candidates.withColumn("_cum", F.sum("_c").over(w))
-    picked = (
-        ranked.join(counts, keys + ["_q"])
-        .join(brackets.select(*keys, "_q", "_n", "_k"), keys + ["_q"])
-        .where(
-            (F.col("_below") + F.col("_cum") - F.col("_c") < F.col("_k"))
-            & (F.col("_k") <= F.col("_below") + F.col("_cum"))
-        )
+    picked = ranked.join(counts, keys + ["_q"]).join(
+        brackets.select(*keys, "_q", "_n", "_k", *group_aggs), keys + ["_q"]
+    ).where(
+        (F.col("_below") + F.col("_cum") - F.col("_c") < F.col("_k"))
+        & (F.col("_k") <= F.col("_below") + F.col("_cum"))
     )
     return picked.groupBy(*keys).agg(
         F.first("_n").alias("n"),
+        *[F.first(name).alias(name) for name in group_aggs],
+        *[F.sum(name).alias(name) for name in value_counts],
         *[F.max(F.when(F.col("_q") == name, F.col("_v"))).alias(name) for name in names],
     )

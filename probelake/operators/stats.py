@@ -50,28 +50,29 @@ def _is_outlier(sigmas: float = OUTLIER_SIGMAS):
 
 
 def parametric_stats(die: DataFrame, sigmas: float = OUTLIER_SIGMAS) -> DataFrame:
-    """Daily moments, nearest-rank p5/p95 and the count of values beyond ``sigmas`` std per test and device."""
-    values = test_values(die)
-    moments = daily_moments(values)
-    pct = exact_quantiles(values, DAILY_KEY, "value", {"p5": 0.05, "p95": 0.95}).drop("n")
-    outliers = (
-        values.join(moments, list(DAILY_KEY))
-        .where(_is_outlier(sigmas))
-        .groupBy(*DAILY_KEY)
-        .agg(F.count(F.lit(1)).alias("outlier_count"))
+    """Daily moments, nearest-rank p5/p95 and the count of values beyond ``sigmas`` std per test and device.
+
+    Two passes over the exploded values: the first aggregates moments and the
+    percentile sketch, the second counts outliers and settles the percentiles.
+    """
+    result = exact_quantiles(
+        test_values(die),
+        DAILY_KEY,
+        "value",
+        {"p5": 0.05, "p95": 0.95},
+        group_aggs={"mean": F.avg("_v"), "std": F.stddev_samp("_v")},
+        value_counts={
+            "outlier_count": lambda v: (F.col("std") > 0) & (F.abs(v - F.col("mean")) > sigmas * F.col("std"))
+        },
     )
-    return (
-        moments.join(pct, list(DAILY_KEY), "left")
-        .join(outliers, list(DAILY_KEY), "left")
-        .select(
-            *DAILY_KEY,
-            F.col("sample_size").cast("long"),
-            "mean",
-            "std",
-            "p5",
-            "p95",
-            F.coalesce(F.col("outlier_count"), F.lit(0)).cast("long").alias("outlier_count"),
-        )
+    return result.select(
+        *DAILY_KEY,
+        F.col("n").cast("long").alias("sample_size"),
+        "mean",
+        "std",
+        "p5",
+        "p95",
+        F.coalesce(F.col("outlier_count"), F.lit(0)).cast("long").alias("outlier_count"),
     )
 
 
