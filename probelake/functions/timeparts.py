@@ -58,6 +58,11 @@ def utc_date_literal(text: str) -> Column:
     return F.lit(text).cast("date")
 
 
+def shift_days(ts, days: int) -> Column:
+    """A timestamp moved by whole 24-hour days, independent of the session's daylight-saving rules."""
+    return F.timestamp_micros(F.unix_micros(_col(ts)) + F.lit(days * _MICROS_PER_DAY))
+
+
 def seconds_between(later, earlier) -> Column:
     """``later - earlier`` in seconds, as a double with microsecond precision."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / float(_MICROS_PER_SECOND)

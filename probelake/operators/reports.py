@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from probelake.functions.timeparts import utc_date, utc_timestamp
+from probelake.functions.timeparts import shift_days, utc_date, utc_timestamp
 
 DIE_ORDER = ("lot_id", "wafer_id", "die_x", "die_y", "test_timestamp", "stdf_filename", "ingestion_timestamp")
 
@@ -88,7 +88,7 @@ def worst_wafers(
     top-k runs as a distributed take-ordered, and only the ``k`` winners are ranked.
     """
     lo = utc_timestamp(first_day)
-    hi = F.timestamp_add("DAY", F.lit(1), utc_timestamp(last_day))
+    hi = shift_days(utc_timestamp(last_day), 1)
     order = [F.col("wafer_yield").asc(), F.col("lot_id").asc(), F.col("wafer_id").asc()]
     top = (
         wafers.where(

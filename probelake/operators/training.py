@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from probelake.functions.sampling import kth_smallest, quotas_floor_or_ceil, uniform_key
-from probelake.functions.timeparts import utc_timestamp
+from probelake.functions.timeparts import shift_days, utc_timestamp
 from probelake.sources.schemas import WAFER_KEY
 
 # Model inputs, in the order the scoring requests carry them.
@@ -47,7 +47,7 @@ def training_extract(
     The day difference is applied as a timestamp lower bound (UTC midnight of
     ``as_of - days``), which a stored table can use for pruning.
     """
-    start = F.timestamp_add("DAY", F.lit(-days), utc_timestamp(as_of))
+    start = shift_days(utc_timestamp(as_of), -days)
     return wafers.where((F.col("device") == device) & (F.col("last_test_timestamp") >= start))
 
 
@@ -61,7 +61,7 @@ def extract_from_die(die: DataFrame, device: str = "DX7100", as_of: str = "2026-
     """
     from probelake.operators.features import wafer_features
 
-    start = F.timestamp_add("DAY", F.lit(-days), utc_timestamp(as_of))
+    start = shift_days(utc_timestamp(as_of), -days)
     recent = die.where((F.col("device") == device) & (F.col("test_timestamp") >= start)).select(
         "lot_id", "wafer_id"
     ).distinct()

@@ -77,12 +77,12 @@ def incremental_features(
     rows ingested up to the end of that day; all other rows of ``existing`` are
     kept. A recomputed wafer may move to another date partition.
     """
-    from probelake.functions.timeparts import utc_timestamp
+    from probelake.functions.timeparts import shift_days, utc_timestamp
     from probelake.operators.upkeep import merge_by_key
     from pyspark.sql import functions as F
 
     start = utc_timestamp(day)
-    end = F.timestamp_add("DAY", F.lit(1), start)
+    end = shift_days(start, 1)
     ingested = F.col("ingestion_timestamp")
     touched = die.where((ingested >= start) & (ingested < end)).select("lot_id", "wafer_id").distinct()
     rows = die.where(ingested < end).join(touched, ["lot_id", "wafer_id"], "left_semi")
