@@ -136,11 +136,17 @@ def three_way_split(
     return joined.select(*[c for c in wafers.columns], split.alias("split"))
 
 
-def _with_vector(df: DataFrame) -> DataFrame:
-    label_meta = {"ml_attr": {"type": "nominal", "num_vals": 2, "name": "label"}}
-    return df.withColumn("fv", array_to_vector("features")).withColumn(
-        "label", F.col("label").cast("double").alias("label", metadata=label_meta)
+def time_split(wafers: DataFrame, train_months=range(1, 10), validation_months=(10, 11)) -> DataFrame:
+    """Train/validation/test by the UTC month of each wafer's last test (months 1-9, 10-11, 12 by default)."""
+    from probelake.functions.timeparts import utc_date
+
+    month = F.month(utc_date("last_test_timestamp"))
+    split = (
+        F.when(month.isin(list(train_months)), F.lit("train"))
+        .when(month.isin(list(validation_months)), F.lit("validation"))
+        .otherwise(F.lit("test"))
     )
+    return wafers.withColumn("split", split)
 
 
 def fit_forest(train: DataFrame, num_classes: int = 2, **params) -> PipelineModel:

@@ -73,12 +73,12 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _stored_rows(spark: SparkSession, path: str, fmt: str) -> int:
-    """Rows stored at ``path`` (0 if nothing is there); Parquet answers from file footers."""
+def _stored_files(spark: SparkSession, path: str, fmt: str) -> set[str]:
+    """Data files currently under ``path`` (empty if nothing is there)."""
     try:
-        return spark.read.format(fmt).load(path).count()
+        return set(spark.read.format(fmt).load(path).inputFiles())
     except Exception:
-        return 0
+        return set()
 
 
 def write_partitioned(
@@ -93,12 +93,12 @@ def write_partitioned(
 
     The rebalance hint clusters rows by the partition columns, so each task
     writes few files, while adaptive execution still splits a partition value
-    that holds a large share of the rows over several tasks. The row count
-    comes from the stored files' metadata before and after the write, not
-    from a second pass over the data.
+    that holds a large share of the rows over several tasks. The row count is
+    read from the footers of just the files this write added, not from a second
+    pass over the data or over the rest of the table.
     """
     spark = df.sparkSession
-    before = _stored_rows(spark, path, fmt) if mode == "append" else 0
+    before = _stored_files(spark, path, fmt) if mode == "append" else set()
     (
         df.hint("rebalance", *partition_cols)
         .write.mode(mode)
@@ -106,32 +106,57 @@ def write_partitioned(
         .partitionBy(*partition_cols)
         .save(path)
     )
-    rows = _stored_rows(spark, path, fmt) - before
+    added = sorted(_stored_files(spark, path, fmt) - before)
+    rows = spark.read.format(fmt).load(added).count() if added else 0
     log.info("wrote %d %s to %s", rows, label, path)
     return rows
 
 
+def union_wider(table: DataFrame, wider: DataFrame) -> DataFrame:
+    """Rows of both frames over the union of their columns; a column missing on one side is NULL there."""
+    return table.unionByName(wider, allowMissingColumns=True)
+
+
+def read_merged(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table whose files carry different column sets, as the union of all of them."""
+    return spark.read.option("mergeSchema", "true").parquet(path)
+
+
 def read_managed(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Read a managed table back with its contract schema and column order."""
     schema, _ = schemas.MANAGED_TABLES[table]
     return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
 
 
-def create_tables(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """Create the four managed tables empty under ``root``, replacing what was there.
+def _ddl(schema: T.StructType) -> str:
+    cols = []
+    for f in schema.fields:
+        cols.append(f"`{f.name}` {f.dataType.simpleString()}{'' if f.nullable else ' NOT NULL'}")
+    return ", ".join(cols)
+
+
+def create_tables(spark: SparkSession, root: str, fmt: str = "parquet", prefix: str = "probelake_") -> DataFrame:
+    """Create the four managed tables empty under ``root`` and register them in the catalog.
 
-    Each gets its fixed schema and partition columns; the result lists them with
-    their location, partition columns and column count.
+    Each location is emptied first (existing data is replaced), then the table
+    is declared with its fixed schema, NOT NULL columns and partition columns,
+    so readers get the schema from the catalog even before any file exists.
+    Returns one row per table with its name, location and layout.
     """
     rows = []
     for name, (schema, parts) in schemas.MANAGED_TABLES.items():
         path = f"{root.rstrip('/')}/{name}"
-        empty = spark.createDataFrame([], schema)
-        empty.write.mode("overwrite").format(fmt).partitionBy(*parts).save(path)
-        nullable = [f.name for f in schema.fields if not f.nullable]
-        rows.append((name, path, list(parts), len(schema.fields), nullable, schema.simpleString()))
+        spark.createDataFrame([], schema).write.mode("overwrite").format(fmt).partitionBy(*parts).save(path)
+        table = f"{prefix}{name}"
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(
+            f"CREATE TABLE {table} ({_ddl(schema)}) USING {fmt} "
+            f"PARTITIONED BY ({', '.join(parts)}) LOCATION '{path}'"
+        )
+        required = [f.name for f in schema.fields if not f.nullable]
+        rows.append((name, table, path, list(parts), len(schema.fields), required, schema.simpleString()))
     return spark.createDataFrame(
         rows,
-        "table_name string, location string, partition_columns array<string>, "
+        "table_name string, catalog_name string, location string, partition_columns array<string>, "
         "n_columns int, required_columns array<string>, schema string",
     )

@@ -98,3 +98,25 @@ def test_extract_from_die_equals_filtered_table(spark, folder):
         fast = training.extract_from_die(die, device, as_of)
         full = training.training_extract(feat.wafer_features(die), device, as_of)
         assert_same_frames(fast, full, exclude=("feature_timestamp",))
+
+
+def test_time_split_by_month(spark):
+    from datetime import datetime
+
+    # Made-up wafers tested in March, October and December.
+    w = spark.createDataFrame(
+        [("L", "W1", "D", datetime(2026, 3, 5)), ("L", "W2", "D", datetime(2026, 10, 1)), ("L", "W3", "D", datetime(2026, 12, 31, 23))],
+        "lot_id string, wafer_id string, device string, last_test_timestamp timestamp",
+    )
+    got = {r.wafer_id: r.split for r in training.time_split(w).collect()}
+    assert got == {"W1": "train", "W2": "validation", "W3": "test"}
+
+
+def test_union_wider_keeps_both_column_sets(spark):
+    from probelake.sources.tables import union_wider
+
+    # Made-up narrow and wide rows.
+    narrow = spark.createDataFrame([("L", 0.9)], "lot_id string, wafer_yield double")
+    wide = spark.createDataFrame([("M", 0.8, 3)], "lot_id string, wafer_yield double, extra int")
+    rows = {r.lot_id: r.asDict() for r in union_wider(narrow, wide).collect()}
+    assert rows["L"]["extra"] is None and rows["M"]["extra"] == 3
