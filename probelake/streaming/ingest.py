@@ -29,10 +29,27 @@ def decode_for_table(docs: DataFrame) -> DataFrame:
     return stamped.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in DECODED_DIE.fields])
 
 
-def start_ingest(stream: DataFrame, die_path: str, dead_path: str, checkpoint_root: str, available_now: bool = True):
-    """Start the die and dead-letter queries on a message stream; returns both query handles."""
+def start_ingest(
+    stream: DataFrame,
+    die_path: str,
+    dead_path: str,
+    checkpoint_root: str,
+    available_now: bool = True,
+    redelivery_window: str | None = None,
+):
+    """Start the die and dead-letter queries on a message stream; returns both query handles.
+
+    Redeliveries are recognised by key and value hash. By default every
+    message ever seen is remembered (one small state entry per file); with
+    ``redelivery_window`` (for example ``"7 days"`` of broker time) the state is
+    bounded by a watermark and older entries are dropped.
+    """
     hashed = stream.withColumn("_h", F.sha2(F.col("value"), 256))
-    unique = hashed.dropDuplicates(["key", "_h"]).drop("_h")
+    if redelivery_window:
+        unique = hashed.withWatermark("timestamp", redelivery_window).dropDuplicatesWithinWatermark(["key", "_h"])
+    else:
+        unique = hashed.dropDuplicates(["key", "_h"])
+    unique = unique.drop("_h")
     die = decode_for_table(messages.with_document(unique))
     dead = messages.dead_letters(stream, keep_value=True)
 

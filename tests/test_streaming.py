@@ -59,3 +59,15 @@ def test_score_stream_covers_every_request(spark, data_dir):
 def test_alert_transitions_run(spark, data_dir):
     out = alerts.stream_alert_state(spark, data_dir).collect()
     assert all(r.from_state != r.to_state for r in out)
+
+
+def test_stream_ingest_with_bounded_redelivery_state(spark, data_dir):
+    root = tables.fresh_location(spark, "test_ingest_window")
+    queries = ingest.start_ingest(
+        ingest.message_stream(spark, data_dir, max_per_trigger=1), f"{root}/die", f"{root}/dead",
+        f"{root}/_checkpoints", redelivery_window="7 days",
+    )
+    for q in queries:
+        ingest.run_available(q)
+    batch = messages.assemble_die(tables.read_table(spark, data_dir, "tester_messages"))
+    assert spark.read.parquet(f"{root}/die").count() == batch.count()
