@@ -57,10 +57,10 @@ def exact_quantiles(
        each wanted rank, a bracket of two values taken ``3 / accuracy`` below
        and above it, so the exact answer lies inside; ``group_aggs`` (name to
        aggregate column) are computed in the same aggregate;
-    2. the values joined to their group's brackets are counted below each
-       bracket and only those inside it (about ``6 n / accuracy`` per percentile)
-       are kept, counted per distinct value and ranked; the answer is the first
-       value whose running count reaches the wanted rank. ``value_counts`` (name
+    2. the values, joined once to their group's brackets, are counted below
+       each bracket, and only those inside one (about ``6 n / accuracy`` per
+       percentile) are kept, counted per distinct value and ranked; the answer
+       is the first value whose running count reaches the wanted rank. ``value_counts`` (name
        to a function of the value column, returning a condition that may use the
        ``group_aggs`` columns) are counted in this same pass.
     """
@@ -79,49 +79,55 @@ def exact_quantiles(
         F.percentile_approx("_v", points, accuracy).alias("_pts"),
         *[agg.alias(name) for name, agg in group_aggs.items()],
     )
-    brackets = sketch.select(
-        *keys,
-        "_n",
-        *group_aggs,
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(name).alias("_q"),
-                        rank_for(probs[name], F.col("_n")).alias("_k"),
-                        F.when(F.lit(probs[name] - margin <= 0), F.lit(None).cast("double"))
-                        .otherwise(F.col("_pts")[2 * i])
-                        .alias("_lo"),
-                        F.when(F.lit(probs[name] + margin >= 1), F.lit(None).cast("double"))
-                        .otherwise(F.col("_pts")[2 * i + 1])
-                        .alias("_hi"),
-                    )
-                    for i, name in enumerate(names)
-                ]
-            )
-        ).alias("_b"),
-    ).select(*keys, "_n", *group_aggs, "_b.*")
+    # One bracket row per group, with a (rank, low, high) triple per wanted percentile.
+    bounds = []
+    for i, name in enumerate(names):
+        p = probs[name]
+        bounds += [
+            rank_for(p, F.col("_n")).alias(f"_k{i}"),
+            (F.lit(None).cast("double") if p - margin <= 0 else F.col("_pts")[2 * i]).alias(f"_lo{i}"),
+            (F.lit(None).cast("double") if p + margin >= 1 else F.col("_pts")[2 * i + 1]).alias(f"_hi{i}"),
+        ]
+    brackets = sketch.select(*keys, "_n", *group_aggs, *bounds)
 
     placed = vals.join(brackets, keys)
-    below = F.col("_lo").isNotNull() & (F.col("_v") < F.col("_lo"))
-    inside = ~below & (F.col("_hi").isNull() | (F.col("_v") <= F.col("_hi")))
-    first = F.col("_q") == names[0]
-    counts = placed.groupBy(*keys, "_q").agg(
-        F.count_if(below).alias("_below"),
-        *[F.count_if(first & cond(F.col("_v"))).alias(name) for name, cond in value_counts.items()],
+    v = F.col("_v")
+
+    def below(i):
+        return F.col(f"_lo{i}").isNotNull() & (v < F.col(f"_lo{i}"))
+
+    def inside(i):
+        return ~below(i) & (F.col(f"_hi{i}").isNull() | (v <= F.col(f"_hi{i}")))
+
+    counts = placed.groupBy(*keys).agg(
+        *[F.count_if(below(i)).alias(f"_below{i}") for i in range(len(names))],
+        *[F.count_if(cond(v)).alias(name) for name, cond in value_counts.items()],
+    )
+    tagged = F.filter(
+        F.array(*[F.when(inside(i), F.lit(i)) for i in range(len(names))]), lambda x: x.isNotNull()
+    )
+    candidates = (
+        placed.where(F.size(tagged) > 0)
+        .select(*keys, "_v", F.explode(tagged).alias("_q"))
+        .groupBy(*keys, "_q", "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
-    candidates = placed.where(inside).groupBy(*keys, "_q", "_v").agg(F.count(F.lit(1)).alias("_c"))
     w = Window.partitionBy(*keys, "_q").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = candidates.withColumn("_cum", F.sum("_c").over(w))
-    picked = ranked.join(counts, keys + ["_q"]).join(
-        brackets.select(*keys, "_q", "_n", "_k", *group_aggs), keys + ["_q"]
-    ).where(
-        (F.col("_below") + F.col("_cum") - F.col("_c") < F.col("_k"))
-        & (F.col("_k") <= F.col("_below") + F.col("_cum"))
+    facts = brackets.join(counts, keys)
+    joined = ranked.join(facts, keys)
+    below_q = F.element_at(F.array(*[F.col(f"_below{i}") for i in range(len(names))]), F.col("_q") + 1)
+    k_q = F.element_at(F.array(*[F.col(f"_k{i}") for i in range(len(names))]), F.col("_q") + 1)
+    picked = joined.where(
+        (below_q + F.col("_cum") - F.col("_c") < k_q) & (k_q <= below_q + F.col("_cum"))
+    ).select(*keys, "_q", "_v")
+    found = picked.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("_q") == i, F.col("_v"))).alias(name) for i, name in enumerate(names)]
     )
-    return picked.groupBy(*keys).agg(
-        F.first("_n").alias("n"),
-        *[F.first(name).alias(name) for name in group_aggs],
-        *[F.sum(name).alias(name) for name in value_counts],
-        *[F.max(F.when(F.col("_q") == name, F.col("_v"))).alias(name) for name in names],
+    return facts.join(found, keys, "left").select(
+        *keys,
+        F.col("_n").alias("n"),
+        *group_aggs,
+        *value_counts,
+        *names,
     )
