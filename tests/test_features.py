@@ -1,7 +1,5 @@
 from pathlib import Path
 
-from pyspark.sql import functions as F
-
 from conftest import assert_same_rows
 from probelake.operators import features as feat
 from probelake.plans import features as jobs

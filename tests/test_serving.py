@@ -43,8 +43,6 @@ def test_latency_p95_interpolates(spark):
 
 
 def test_class_report_means(spark):
-    from pyspark.sql import functions as F
-
     # Made-up log and wafers: labels 1,1,0,0; predictions 1,0,0,0.
     log = spark.createDataFrame(
         [(f"p{i}", "m", "success", float(p), "L", f"W{i}") for i, p in enumerate([1, 0, 0, 0])],
