@@ -46,17 +46,10 @@ def quality_gate(
                 (nulls * share.denominator <= F.col("rows") * share.numerator).alias("passed"),
             )
         )
-    return (
-        stats.select(F.explode(F.array(*checks)).alias("c"))
-        .select("c.*")
-        .withColumn("gate_passed", F.min(F.col("passed").cast("int")).over(_whole()) == 1)
-    )
-
-
-def _whole():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(F.lit(0))
+    every = F.array(*checks)
+    return stats.select(
+        F.explode(every).alias("c"), F.forall(every, lambda x: x["passed"]).alias("gate_passed")
+    ).select("c.*", "gate_passed")
 
 
 def contract_check(die: DataFrame, devices: DataFrame, optional=OPTIONAL_DIE_COLUMNS) -> DataFrame:
