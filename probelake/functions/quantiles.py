@@ -40,7 +40,7 @@ def exact_quantiles(
     keys,
     value: str,
     probs: dict[str, float],
-    accuracy: int = 1000,
+    accuracy: int = 10000,
     group_aggs: dict | None = None,
     value_counts: dict | None = None,
 ) -> DataFrame:
