@@ -118,11 +118,13 @@ def purge_rows(
     as_of="2026-06-02",
     retention_days=90,
     out_root: str | None = None,
+    table_name: str = "probelake_raw_die",
 ) -> DataFrame:
     """Remove named lots and expired rows from the die table, and the lots from the feature tables.
 
-    The purged tables are written to a new location; the returned die table is
-    read from there, which is how readers switch to it.
+    The purged tables are written to a new location and the catalog table
+    ``table_name`` is pointed at the purged die table, which is how readers
+    switch to it; the returned rows are read through that name.
     """
     root = out_root or tables.fresh_location(spark, "purged")
     die = die_table(spark, data_dir)
@@ -141,7 +143,8 @@ def purge_rows(
         upkeep.purge_lots(lots_table, lots), f"{root}/lot_features", FEATURE_PARTITIONS, mode="overwrite",
         label="lot rows",
     )
-    return spark.read.schema(_raw_die_schema()).parquet(f"{root}/raw_die").select(*DIE_RESULTS.fieldNames())
+    tables.switch_table(spark, table_name, f"{root}/raw_die", _raw_die_schema(), FEATURE_PARTITIONS)
+    return spark.table(table_name).select(*DIE_RESULTS.fieldNames())
 
 
 def _raw_die_schema():
@@ -150,14 +153,17 @@ def _raw_die_schema():
     return RAW_DIE
 
 
-def cluster_rewrite(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Rewrite the die table clustered by device and lot into a new location."""
+def cluster_rewrite(
+    spark: SparkSession, data_dir: str, out_path: str | None = None, table_name: str = "probelake_raw_die_clustered"
+) -> DataFrame:
+    """Rewrite the die table clustered by device and lot into a new location and point ``table_name`` at it."""
     die = die_table(spark, data_dir)
     before = len(die.inputFiles())
     out = out_path or tables.fresh_location(spark, "die_clustered")
     laid_out = upkeep.clustered(upkeep.with_test_date_parts(die))
     laid_out.write.mode("overwrite").partitionBy(*FEATURE_PARTITIONS).parquet(out)
-    stored = spark.read.schema(_raw_die_schema()).parquet(out)
+    tables.switch_table(spark, table_name, out, _raw_die_schema(), FEATURE_PARTITIONS)
+    stored = spark.table(table_name)
     log.info("cluster_rewrite: %d files before, %d after", before, len(stored.inputFiles()))
     return stored.select(*DIE_RESULTS.fieldNames())
 

@@ -128,6 +128,22 @@ def read_managed(spark: SparkSession, path: str, table: str, fmt: str = "parquet
     return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
 
 
+def switch_table(spark: SparkSession, name: str, path: str, schema: T.StructType, partition_cols, fmt: str = "parquet") -> None:
+    """Point catalog table ``name`` at ``path`` (creating it if needed), so readers of the name see the new files.
+
+    The previous location is left untouched; a rewrite never replaces files in place.
+    """
+    if spark.catalog.tableExists(name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.sql(
+            f"CREATE TABLE {name} ({_ddl(schema)}) USING {fmt} "
+            f"PARTITIONED BY ({', '.join(partition_cols)}) LOCATION '{path}'"
+        )
+    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+
+
 def _ddl(schema: T.StructType) -> str:
     cols = []
     for f in schema.fields:

@@ -42,3 +42,15 @@ def test_table_preview_order(spark, data_dir):
     rows = jobs.table_preview(spark, data_dir).collect()
     keys = [tuple(r[c] for c in reports.DIE_ORDER) for r in rows]
     assert len(rows) == 20 and keys == sorted(keys)
+
+
+def test_purge_is_idempotent_and_switches_readers(spark, data_dir):
+    from conftest import assert_same_frames
+    from probelake.sources import tables
+
+    die = tables.read_table(spark, data_dir, "die_results")
+    once = upkeep.purge_rows(die)
+    assert_same_frames(upkeep.purge_rows(once), once)
+    purged = jobs.purge_rows(spark, data_dir, table_name="purge_switch_test")
+    assert spark.table("purge_switch_test").count() == purged.count() == once.count()
+    assert purged.where("lot_id = 'QMON001'").count() == 0
