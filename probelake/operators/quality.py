@@ -55,10 +55,11 @@ def quality_gate(
 def contract_check(die: DataFrame, devices: DataFrame, optional=OPTIONAL_DIE_COLUMNS) -> DataFrame:
     """Violations of the die contract per device, kind and item, with their row counts.
 
-    Kinds: ``unknown_device`` (device not listed); for listed devices,
-    ``missing_test`` (a required test absent as an exact map key),
-    ``unexpected_test`` (a map key that is not required) and ``null_value``
-    (an optional column that is NULL). Map checks apply to rows with a map.
+    Kinds: ``unknown_device`` (device not listed); for listed devices and rows
+    with a map, ``missing_test`` (a required test absent as an exact map key)
+    and ``unexpected_test`` (a map key that is not required); for every row,
+    ``null_value`` (an optional column that is NULL), since that check needs no
+    device facts.
     """
     req = devices.select("device", F.col("required_tests").alias("_req"), F.lit(True).alias("_known"))
     rows = die.join(req, "device", "left")
@@ -71,15 +72,13 @@ def contract_check(die: DataFrame, devices: DataFrame, optional=OPTIONAL_DIE_COL
     nulls = F.array_compact(
         F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in optional])
     )
-    known = F.concat(
+    tests = F.concat(
         F.when(has_map, tagged("missing_test", F.array_except("_req", keys))).otherwise(F.array()),
         F.when(has_map, tagged("unexpected_test", F.array_except(keys, "_req"))).otherwise(F.array()),
-        tagged("null_value", nulls),
     )
     unknown = F.array(F.struct(F.lit("unknown_device").alias("kind"), F.lit("").alias("item")))
-    violations = rows.select(
-        "device", F.explode(F.when(F.col("_known").isNull(), unknown).otherwise(known)).alias("v")
-    )
+    by_device = F.when(F.col("_known").isNull(), unknown).otherwise(tests)
+    violations = rows.select("device", F.explode(F.concat(by_device, tagged("null_value", nulls))).alias("v"))
     return violations.groupBy("device", "v.kind", "v.item").agg(F.count(F.lit(1)).alias("violations"))
 
 
@@ -177,11 +176,11 @@ WITH r AS (
   UNION ALL
   SELECT device, 'unexpected_test', unnest(list_filter(map_keys(parametric_tests), lambda t: NOT list_contains(req, t)))
   FROM r WHERE known AND parametric_tests IS NOT NULL
-  UNION ALL SELECT device, 'null_value', 'test_program' FROM r WHERE known AND test_program IS NULL
-  UNION ALL SELECT device, 'null_value', 'soft_bin' FROM r WHERE known AND soft_bin IS NULL
-  UNION ALL SELECT device, 'null_value', 'site_num' FROM r WHERE known AND site_num IS NULL
-  UNION ALL SELECT device, 'null_value', 'test_time_ms' FROM r WHERE known AND test_time_ms IS NULL
-  UNION ALL SELECT device, 'null_value', 'parametric_tests' FROM r WHERE known AND parametric_tests IS NULL
+  UNION ALL SELECT device, 'null_value', 'test_program' FROM r WHERE test_program IS NULL
+  UNION ALL SELECT device, 'null_value', 'soft_bin' FROM r WHERE soft_bin IS NULL
+  UNION ALL SELECT device, 'null_value', 'site_num' FROM r WHERE site_num IS NULL
+  UNION ALL SELECT device, 'null_value', 'test_time_ms' FROM r WHERE test_time_ms IS NULL
+  UNION ALL SELECT device, 'null_value', 'parametric_tests' FROM r WHERE parametric_tests IS NULL
 )
 SELECT device, kind, item, count(*) AS violations FROM v GROUP BY ALL
 """
