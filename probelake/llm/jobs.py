@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from probelake.llm.mixing import curriculum
 from probelake.llm.packing import pack
+from probelake.llm.quality_ranking import fit_ranking, score_quality
+from probelake.llm.quality_rules import fit_quality_rules, judge
 from probelake.llm.sharding import balanced_shards
 from probelake.llm.storage import stored
+from probelake.llm.words import in_fold
 from probelake.sources.tables import table_path
 
 SHARDS = 24
@@ -68,3 +71,32 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return curriculum(table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", F.get("moments", F.lit(0)).alias("first_moment")
     )
+
+
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge all documents by fixed base rules and by rules learned from ``labels.quality``."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    judged = judge(docs, fit_quality_rules(docs, labels)).select("doc_id", "_quality.*")
+    return judged.select(
+        "doc_id",
+        "counts.words.n_words",
+        "counts.words.word_chars",
+        "counts.n_symbols",
+        "counts.lines.n_dup_lines",
+        "counts.words.n_repeat_words",
+        "base_failed",
+        "kept",
+    )
+
+
+def rank_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for quality by a ranking learned from ``labels.quality``.
+
+    A third of the documents, drawn by id, is held out: their labels are not learned from.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = table(spark, data_dir, "labels").where(~in_fold("doc_id", 3, 1)).select("doc_id", F.col("quality").alias("label"))
+    return score_quality(docs, fit_ranking(docs, labels), "score").select(
+        "doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
