@@ -12,6 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from probelake.llm.language_model import fit_language_model, score_texts
+from probelake.llm.languages import fit_languages, label_languages
 from probelake.llm.mixing import curriculum
 from probelake.llm.packing import pack
 from probelake.llm.quality_ranking import fit_ranking, score_quality
@@ -100,3 +102,30 @@ def rank_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, fit_ranking(docs, labels), "score").select(
         "doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of all documents from their texts.
+
+    A fifth of the documents, drawn by id, is held out: their languages are not learned from.
+    """
+    docs = table(spark, data_dir, "documents")
+    held_out = in_fold("doc_id", 5, 0)
+    model = fit_languages(docs.where(~held_out).select("doc_id", "text", "lang"))
+    return label_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a language model; a seventh of them, drawn by id, is held out from its training."""
+    held_out = in_fold("doc_id", 7, 2)
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fit_language_model(docs.withColumn("training", ~held_out))
+    return score_texts(docs, model, ["doc_id"]).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
