@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from probelake.llm.language_model import fit_language_model, score_texts
 from probelake.llm.languages import fit_languages, label_languages
 from probelake.llm.mixing import curriculum
+from probelake.llm.near_copies import near_copies
 from probelake.llm.packing import pack
 from probelake.llm.quality_ranking import fit_ranking, score_quality
 from probelake.llm.quality_rules import fit_quality_rules, judge
@@ -129,3 +130,8 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that share four fifths or more of their four-word shingles."""
+    return near_copies(table(spark, data_dir, "documents"), shingle_words=4)
