@@ -16,11 +16,13 @@ from probelake.llm.language_model import fit_language_model, score_texts
 from probelake.llm.languages import fit_languages, label_languages
 from probelake.llm.mixing import curriculum
 from probelake.llm.near_copies import near_copies
+from probelake.llm.near_vectors import near_vectors
 from probelake.llm.packing import pack
 from probelake.llm.quality_ranking import fit_ranking, score_quality
 from probelake.llm.quality_rules import fit_quality_rules, judge
 from probelake.llm.sharding import balanced_shards
 from probelake.llm.storage import stored
+from probelake.llm.url_templates import judge_urls
 from probelake.llm.words import in_fold
 from probelake.sources.tables import table_path
 
@@ -135,3 +137,17 @@ def score_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents that share four fifths or more of their four-word shingles."""
     return near_copies(table(spark, data_dir, "documents"), shingle_words=4)
+
+
+#: Hosts and paths that are allowed or blocked whatever their pages look like.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge the urls of all pages by fixed rules and, where none fits, by path templates learned from those that do."""
+    return judge_urls(table(spark, data_dir, "pages"), URL_RULES)
+
+
+def find_near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all embeddings with a cosine of 0.9 or more."""
+    return near_vectors(table(spark, data_dir, "embeddings"))
