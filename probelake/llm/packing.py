@@ -48,8 +48,11 @@ class WordEncoder:
         self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
-    def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _encode(self, texts: list[str], at_once: int) -> Iterator[list[int]]:
+        """Ids of each text. An encoding holds far more than its ids, so only a few exist at a time."""
+        for i in range(0, len(texts), at_once):
+            for encoding in self.tokenizer.encode_batch_fast(texts[i : i + at_once], add_special_tokens=False):
+                yield encoding.ids
 
     def runs(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of unbroken runs of letters or of marks: all of them in a row, and each run's number of ids.
@@ -58,13 +61,13 @@ class WordEncoder:
         """
         ids, lengths = [], []
         groups = [runs[i : i + _JOINED] for i in range(0, len(runs), _JOINED)]
-        for group, got in zip(groups, self._encode([" ".join(g) for g in groups])):
+        for group, got in zip(groups, self._encode([" ".join(g) for g in groups], 8)):
             got = np.array(got, dtype=np.int32)
             ends = np.flatnonzero(self.ends[got])
             if len(ends) == len(group):
                 lengths.append(np.diff(ends, prepend=-1))
             else:  # a letter whose lower case is more than a letter: the run has several word ends
-                each = self._encode(group)
+                each = list(self._encode(group, _JOINED))
                 lengths.append(np.array([len(x) for x in each]))
                 got = np.array([i for x in each for i in x], dtype=np.int32)
             ids.append(got)
@@ -77,9 +80,9 @@ class WordEncoder:
         letters = parts.filter(pa.array(plain)).field("letters").dictionary_encode()
         marks = parts.filter(pa.array(plain)).field("marks").dictionary_encode()
         letter_ids, letter_sizes = self.runs(letters.dictionary.to_pylist())
-        mark_ids = self._encode(marks.dictionary.to_pylist())
+        mark_ids = list(self._encode(marks.dictionary.to_pylist(), _JOINED))
         letter_starts = np.cumsum(letter_sizes) - letter_sizes
-        others = self._encode(words.filter(pa.array(~plain)).to_pylist())
+        others = [np.array(x, dtype=np.int32) for x in self._encode(words.filter(pa.array(~plain)).to_pylist(), _JOINED)]
 
         sizes = np.zeros(len(words), dtype=np.int64)
         a, b = letters.indices.to_numpy(), marks.indices.to_numpy()
@@ -93,7 +96,7 @@ class WordEncoder:
             at = (starts[plain] + letter_sizes[a])[b == k]
             for i, token in enumerate(mark):
                 store[at + i] = token
-        store[_spread(starts[~plain], sizes[~plain])] = [i for x in others for i in x]
+        store[_spread(starts[~plain], sizes[~plain])] = _joined(others, np.int32)
         return store, starts, sizes
 
     def texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
