@@ -8,8 +8,8 @@ estimated similarity, corrected for chance collisions, can reach the threshold a
 compared on their full sets.
 
 Only what is needed to connect documents is compared: in every band each class
-meets the smallest and the largest class of its bucket, and classes that are then
-still unconnected meet each other.
+meets the smallest class of its bucket and one drawn by a hash, and classes that
+are then still unconnected meet each other.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -140,21 +140,29 @@ def _full_sets(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", F.col("text").cast("string").alias("text")).mapInArrow(measure, schema)
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough: estimated on the sketches first, then counted in full."""
-    left, right = (classes.select(F.col("id").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.col("registers").alias(f"r_{k}")) for k in "ab")
+def _hopeful(percent: int) -> Column:
+    """Whether the classes a and b (columns n_a, n_b, r_a, r_b) can be similar enough, by set sizes and sketches."""
     equal = F.aggregate(F.zip_with("r_a", "r_b", lambda x, y: (x == y).cast("int")), F.lit(0), lambda total, x: total + x)
     # Two different minima share leading zeros and mantissa about once in 2^MANTISSA buckets, times a third.
     chance = BUCKETS / 3.0 / (1 << MANTISSA)
     estimate = (equal - chance) / (BUCKETS - chance)
     fewer, more = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    doubt = 5 * F.sqrt(F.lit(0.25) / F.least(fewer, F.lit(BUCKETS)))
-    hopeful = (
-        pairs.join(left, "a").join(right, "b").where((100 * fewer >= percent * more) & (estimate >= percent / 100.0 - doubt)).select("a", "b", "n_a", "n_b")
-    )
+    share = percent / 100.0
+    # Four standard deviations of the estimate at the threshold.
+    doubt = 4 * F.sqrt(F.lit(share * (1 - share)) / F.least(fewer, F.lit(BUCKETS)))
+    return F.when(100 * fewer >= percent * more, estimate >= share - doubt).otherwise(False)
+
+
+def _sides(classes: DataFrame) -> list[DataFrame]:
+    """The classes with the columns that :func:`_hopeful` reads, once as a and once as b."""
+    return [classes.select(F.col("id").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.col("registers").alias(f"r_{k}")) for k in "ab"]
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b, n_a, n_b) whose full sets are similar enough."""
     one, other = (sets.select(F.col("id").alias(k), F.col("shingles").alias(f"s_{k}")) for k in "ab")
     shared = F.size(F.array_intersect("s_a", "s_b"))
-    return hopeful.join(one, "a").join(other, "b").where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
+    return pairs.join(one, "a").join(other, "b").where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
 
 
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -172,22 +180,28 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
         "copy-classes",
     )
     bands = classes.select("id", F.explode("keys").alias("key"))
-    meetings = bands.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low != high")
+    # A few orders for all buckets, so that a large group has a few dozen centers and not one per bucket.
+    drawn = F.min_by("id", F.xxhash64("id", F.pmod("key", F.lit(8))))
+    meetings = bands.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), drawn.alias("drawn")).where("low != high").drop("high")
     members = stored(bands.join(meetings, "key"), "copy-meetings")
     sets = stored(_full_sets(docs.select("doc_id", "text").join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), shingle_words), "copy-sets")
 
-    stars = members.select("id", F.explode(F.array("low", "high")).alias("center")).where("id != center")
+    stars = members.select("id", F.explode(F.array("low", "drawn")).alias("center")).where("id != center")
     pairs = stars.select(F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b")).distinct()
-    links = stored(_confirmed(pairs, classes, sets, percent), "copy-links")
+    left, right = _sides(classes)
+    met = pairs.join(left, "a").join(right, "b").where(_hopeful(percent)).select("a", "b", "n_a", "n_b")
+    links = stored(_confirmed(met, sets, percent), "copy-links")
     joined = stored(components(links), "copy-components")
 
     # What the stars left apart: classes of one bucket in different components, each such pair once.
     placed = members.join(joined, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
     open_ = stored(placed.join(apart, "key"), "copy-apart")
-    others = open_.select("key", F.col("id").alias("b"), F.col("component").alias("other"))
-    rest = open_.withColumnRenamed("id", "a").join(others, "key").where("a < b and component != other").select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti")
-    more = stored(_confirmed(rest, classes, sets, percent), "copy-links")
+    ones, others = (open_.select("key", F.col("id").alias(k), F.col("component").alias(f"c_{k}")).join(side, k) for k, side in zip("ab", (left, right)))
+    # Sizes and sketches are part of the join's condition, so pairs that cannot be similar are never rows.
+    hopeful = (F.col("a") < F.col("b")) & (F.col("c_a") != F.col("c_b")) & _hopeful(percent)
+    rest = ones.join(others.withColumnRenamed("key", "other_key"), (F.col("key") == F.col("other_key")) & hopeful)
+    more = stored(_confirmed(rest.select("a", "b", "n_a", "n_b").distinct(), sets, percent), "copy-links")
     final = components(links.unionByName(more)) if more.limit(1).count() else joined
 
     grouped = classes.select(*prints, "id").join(final, "id", "left").select(*prints, F.coalesce("component", "id").alias("component_id"))
