@@ -1,6 +1,6 @@
 from pathlib import Path
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from probelake.operators import features as feat
 from probelake.plans import features as jobs
 

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from probelake.operators import correlation, logs
 from probelake.plans import correlation as graph_jobs
 from probelake.plans import logs as log_jobs

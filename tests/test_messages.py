@@ -3,7 +3,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from probelake.plans import ingest as jobs
 from probelake.sources import messages
 

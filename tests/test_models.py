@@ -3,7 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_frames, assert_same_rows
+from row_checks import assert_same_frames, assert_same_rows
 from probelake.operators import registry, training
 from probelake.plans import models as jobs
 

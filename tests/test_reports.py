@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from probelake.operators import quality, reports, spatial, upkeep
 from probelake.operators.reference_sql import over_wafer_features
 from probelake.plans import reports as jobs
@@ -46,7 +46,7 @@ def test_table_preview_order(spark, data_dir):
 
 
 def test_purge_is_idempotent_and_switches_readers(spark, data_dir):
-    from conftest import assert_same_frames
+    from row_checks import assert_same_frames
     from probelake.sources import tables
 
     die = tables.read_table(spark, data_dir, "die_results")

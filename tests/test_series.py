@@ -3,7 +3,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from conftest import assert_same_rows
+from row_checks import assert_same_rows
 from probelake.operators import series
 from probelake.plans import series as jobs
 

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duckdb_rows
+from row_checks import assert_same_rows, duckdb_rows
 from probelake.operators import serving
 from probelake.plans import serving as jobs
 
