@@ -37,14 +37,14 @@ def parse_records(lines: DataFrame) -> DataFrame:
     duration_text = F.get_json_object("line", "$.duration_ms")
     is_number = rec["duration_ms"].isNotNull() & ~F.trim(F.regexp_extract("line", r'"duration_ms"\s*:\s*(.)', 1)).isin('"')
     return distinct.select(
-        F.to_timestamp(rec["timestamp"]).alias("ts"),
+        F.try_to_timestamp(rec["timestamp"]).alias("ts"),
         F.when(level == "WARN", F.lit("WARNING")).otherwise(level).alias("level"),
         rec["service"].alias("service"),
         rec["correlation_id"].alias("correlation_id"),
         rec["user_id"].alias("user_id"),
         rec["message"].alias("message"),
         rec["context"].alias("context"),
-        F.when(is_number, duration_text.cast("double")).alias("duration_ms"),
+        F.when(is_number, duration_text.try_cast("double")).alias("duration_ms"),
     )
 
 

@@ -164,7 +164,7 @@ def die_rows(decoded: DataFrame, measurement_type: str = "double") -> DataFrame:
         F.col("h.wafer_id").alias("wafer_id"),
         F.col("h.device").alias("device"),
         F.col("h.test_program").alias("test_program"),
-        F.to_timestamp(F.col("d.p.ts")).alias("test_timestamp"),
+        F.try_to_timestamp(F.col("d.p.ts")).alias("test_timestamp"),
         F.col("d.p.x").alias("die_x"),
         F.col("d.p.y").alias("die_y"),
         F.col("d.p.td").alias("touchdown"),
