@@ -8,8 +8,8 @@ estimated similarity, corrected for chance collisions, can reach the threshold a
 compared on their full sets.
 
 Only what is needed to connect documents is compared: in every band each class
-meets the smallest class of its bucket and one drawn by a hash, and classes that
-are then still unconnected meet each other.
+meets the smallest class of its bucket and one drawn by a hash. Classes of a bucket
+that are then still unconnected are compared if they share one of their rarest shingles.
 """
 
 from __future__ import annotations
@@ -165,6 +165,31 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(100 * shared >= percent * (F.col("n_a") + F.col("n_b") - shared)).select("a", "b")
 
 
+def _sharing_rare_shingles(classes: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``classes`` (id, component, shingles) in different components that can be similar enough.
+
+    With all shingles in one order, rarest first, the place of the first that two sets
+    share bounds how many they share. So only the rarest shingles of a set need to meet
+    those of others, and versions of one text that differ too much never do.
+    """
+    terms = stored(classes.select("id", F.explode("shingles").alias("term")), "copy-terms")
+    uses = terms.groupBy("term").agg(F.count("*").alias("uses")).where("uses > 1")
+    ranked = terms.join(uses, "term", "left").groupBy("id").agg(F.sort_array(F.collect_list(F.struct(F.coalesce("uses", F.lit(1)).alias("uses"), "term"))).alias("terms"))
+    first = F.slice("terms", F.lit(1), F.floor(F.size("terms") * (100 - percent) / 100).cast("int") + 1)
+    rare = stored(
+        ranked.select("id", F.size("terms").alias("n"), F.posexplode(first).alias("place", "term"))
+        .where("term.uses > 1")
+        .join(classes.select("id", "component"), "id")
+        .select("id", "component", "n", "place", "term.term"),
+        "copy-rare-terms",
+    )
+    one, other = (rare.select("term", *[F.col(c).alias(f"{c}_{k}") for c in ("id", "component", "n", "place")]) for k in "ab")
+    most_shared = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    enough = (100 + percent) * most_shared >= percent * (F.col("n_a") + F.col("n_b"))
+    met = one.join(other, "term").where((F.col("id_a") < F.col("id_b")) & (F.col("component_a") != F.col("component_b")) & enough)
+    return met.select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
+
+
 def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) whose shingle sets are linked by a similarity of ``percent`` or more.
 
@@ -193,15 +218,12 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     links = stored(_confirmed(met, sets, percent), "copy-links")
     joined = stored(components(links), "copy-components")
 
-    # What the stars left apart: classes of one bucket in different components, each such pair once.
+    # What the stars left apart: classes that share a bucket but are in different components.
     placed = members.join(joined, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
     apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
-    open_ = stored(placed.join(apart, "key"), "copy-apart")
-    ones, others = (open_.select("key", F.col("id").alias(k), F.col("component").alias(f"c_{k}")).join(side, k) for k, side in zip("ab", (left, right)))
-    # Sizes and sketches are part of the join's condition, so pairs that cannot be similar are never rows.
-    hopeful = (F.col("a") < F.col("b")) & (F.col("c_a") != F.col("c_b")) & _hopeful(percent)
-    rest = ones.join(others.withColumnRenamed("key", "other_key"), (F.col("key") == F.col("other_key")) & hopeful)
-    more = stored(_confirmed(rest.select("a", "b", "n_a", "n_b").distinct(), sets, percent), "copy-links")
+    open_ = stored(placed.join(apart, "key").select("id", "component").distinct(), "copy-apart")
+    rest = _sharing_rare_shingles(open_.join(sets, "id"), percent).join(left, "a").join(right, "b").where(_hopeful(percent))
+    more = stored(_confirmed(rest.select("a", "b", "n_a", "n_b"), sets, percent), "copy-links")
     final = components(links.unionByName(more)) if more.limit(1).count() else joined
 
     grouped = classes.select(*prints, "id").join(final, "id", "left").select(*prints, F.coalesce("component", "id").alias("component_id"))

@@ -4,7 +4,7 @@ import random
 import re
 
 from probelake.llm import jobs
-from probelake.llm.near_copies import near_copies
+from probelake.llm.near_copies import _sharing_rare_shingles, near_copies
 from probelake.llm.words import WORD_PATTERN
 
 
@@ -54,3 +54,31 @@ def test_chains_short_texts_and_odd_rows(spark):
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(docs).collect()}
     assert got == plain_groups(texts, 5)
     assert near_copies(docs.limit(0)).count() == 0
+
+
+def test_versions_of_one_text_with_few_links_among_them(spark):
+    #: Made-up versions of one text, most of them just too different from all others to be linked.
+    rng = random.Random(5)
+    base = [f"w{k}" for k in range(200)]
+    texts = {}
+    for i in range(150):
+        words = [*base]
+        for k in rng.sample(range(200), rng.choice([1, 3, 5, 6, 7])):
+            words[k] = f"v{rng.randrange(60)}"
+        texts[i] = " ".join(words[rng.randrange(8) :])
+    del texts[0]
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(docs).collect()}
+    assert got == plain_groups(texts, 5)
+
+
+def test_rare_shingles_find_every_similar_pair(spark):
+    #: Made-up sets that share a core of 80 shingles and differ in 5 to 35 others.
+    rng = random.Random(7)
+    sets = {i: sorted({*range(80), *rng.sample(range(80, 200), rng.randrange(5, 36))}) for i in range(80)}
+    classes = spark.createDataFrame([(i, i, s) for i, s in sets.items()], "id long, component long, shingles array<long>")
+    found = {tuple(r) for r in _sharing_rare_shingles(classes, 80).collect()}
+    similar = {
+        (a, b) for a in sets for b in sets if a < b and 100 * len({*sets[a]} & {*sets[b]}) >= 80 * len({*sets[a]} | {*sets[b]})
+    }
+    assert similar and similar <= found
