@@ -85,7 +85,8 @@ def wafer_features(die: DataFrame, tests=CORE_TESTS, edge_width: int = EDGE_WIDT
     extra_keys = list(extra_keys)
     passed = F.col("bin") == PASS_BIN
     flags = zone_flags(edge_width)
-    staged = with_wafer_extent(die, extra_keys).select(
+    # The wanted values leave the measurement map before the shuffle, so that it does not carry whole maps.
+    slim = die.select(
         *extra_keys,
         *WAFER_KEY,
         "die_x",
@@ -93,10 +94,9 @@ def wafer_features(die: DataFrame, tests=CORE_TESTS, edge_width: int = EDGE_WIDT
         "bin",
         "test_time_ms",
         "test_timestamp",
-        passed.alias("_pass"),
-        *[expr.alias(name) for name, expr in flags.items()],
         *[F.col("parametric_tests")[t].cast("double").alias(f"_t_{t}") for t in tests],
     )
+    staged = with_wafer_extent(slim, extra_keys).select("*", passed.alias("_pass"), *[expr.alias(name) for name, expr in flags.items()])
     p = F.col("_pass")
     aggs = [
         F.count(F.lit(1)).alias("total_die"),

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from probelake.functions.documents import is_one_object
+
 RECORD = T.StructType(
     [
         T.StructField("timestamp", T.StringType()),
@@ -28,10 +30,9 @@ RECORD = T.StructType(
 def parse_records(lines: DataFrame) -> DataFrame:
     """Distinct JSON-object lines as typed records.
 
-    ``json_object_keys`` is NULL for anything but a complete JSON object, which
-    is the validity test. ``duration_ms`` counts only when it is a JSON number.
+    Any other line is skipped. ``duration_ms`` counts only when it is a JSON number.
     """
-    distinct = lines.select("line").distinct().where(F.json_object_keys("line").isNotNull())
+    distinct = lines.select("line").distinct().where(is_one_object("line"))
     rec = F.from_json("line", RECORD)
     level = F.upper(F.trim(rec["level"]))
     duration_text = F.get_json_object("line", "$.duration_ms")

@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.functions.sampling import kth_smallest, quotas_floor_or_ceil, uniform_key
@@ -40,18 +40,22 @@ FOREST = {"numTrees": 100, "maxDepth": 10, "seed": 42, "featureSubsetStrategy":
 
 
 def training_extract(
-    wafers: DataFrame, device: str = "DX7100", as_of: str = "2026-06-02", days: int = 90
+    wafers: DataFrame, device: str | None = "DX7100", as_of: str = "2026-06-02", days: int = 90
 ) -> DataFrame:
-    """Wafers of ``device`` whose UTC test date is at most ``days`` before ``as_of`` (later dates kept).
+    """Wafers of ``device`` (None: of all) whose UTC test date is at most ``days`` before ``as_of`` (later dates kept).
 
     The day difference is applied as a timestamp lower bound (UTC midnight of
     ``as_of - days``), which a stored table can use for pruning.
     """
     start = shift_days(utc_timestamp(as_of), -days)
-    return wafers.where((F.col("device") == device) & (F.col("last_test_timestamp") >= start))
+    return wafers.where(_of_device(device) & (F.col("last_test_timestamp") >= start))
 
 
-def extract_from_die(die: DataFrame, device: str = "DX7100", as_of: str = "2026-06-02", days: int = 90) -> DataFrame:
+def _of_device(device: str | None) -> Column:
+    return F.lit(True) if device is None else F.col("device") == device
+
+
+def extract_from_die(die: DataFrame, device: str | None = "DX7100", as_of: str = "2026-06-02", days: int = 90) -> DataFrame:
     """:func:`training_extract` computed from die rows, touching only the wafers it can keep.
 
     A wafer row of ``device`` is kept when its latest test is recent enough, so
@@ -62,7 +66,7 @@ def extract_from_die(die: DataFrame, device: str = "DX7100", as_of: str = "2026-
     from probelake.operators.features import wafer_features
 
     start = shift_days(utc_timestamp(as_of), -days)
-    recent = die.where((F.col("device") == device) & (F.col("test_timestamp") >= start)).select(
+    recent = die.where(_of_device(device) & (F.col("test_timestamp") >= start)).select(
         "lot_id", "wafer_id"
     ).distinct()
     rows = die.join(recent, ["lot_id", "wafer_id"], "left_semi")

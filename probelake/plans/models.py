@@ -26,7 +26,7 @@ AS_OF = "2026-06-02"
 
 def training_extract(spark: SparkSession, data_dir: str, device=DEVICE, as_of=AS_OF, days=90,
                      out_path: str | None = None) -> DataFrame:
-    """Freeze the last ``days`` of one device's wafer features and read the frozen copy back."""
+    """Freeze the last ``days`` of a device's wafer features (None: all devices') and read the frozen copy back."""
     out = out_path or tables.fresh_location(spark, "training_extract")
     extract = training.extract_from_die(die_table(spark, data_dir), device, as_of, days)
     rows = tables.write_partitioned(extract, out, ["year", "month", "day"], mode="overwrite", label="extract rows")
@@ -44,20 +44,22 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.stratified_split(training_matrix(spark, data_dir))
 
 
-def _fit_pass_forest(spark: SparkSession, matrix: DataFrame, split: DataFrame, data_dir: str):
-    """Fit the pass forest on the train rows; with no train rows, on all wafers of the table."""
+def _fit_pass_forest(matrix: DataFrame, split: DataFrame) -> PipelineModel:
+    """Fit the pass forest on the train rows, of which there must be some."""
     train = matrix.join(split.where(F.col("split") == "train").select(*WAFER_KEY), list(WAFER_KEY), "left_semi")
-    if train.limit(1).count() == 0:
-        log.warning("no training rows in the extract; fitting on every wafer of the table")
-        train = training.training_matrix(wafer_table(spark, data_dir))
+    if train.isEmpty():
+        raise ValueError("the split has no training rows; widen the devices or days of the training extract")
     return training.fit_forest(train)
 
 
-def pass_forest(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The wafer-pass forest as the weekly retraining fits it (without the gate)."""
-    matrix = training_matrix(spark, data_dir).persist()
+def pass_forest(spark: SparkSession, data_dir: str, device: str | None = None, as_of=AS_OF, days=120) -> PipelineModel:
+    """The wafer-pass forest that scoring uses, fitted as the weekly retraining fits its own.
+
+    It learns from the wafers of ``device`` (all devices by default) tested in the ``days`` before ``as_of``.
+    """
+    matrix = training.training_matrix(training_extract(spark, data_dir, device, as_of, days)).persist()
     split = training.stratified_split(matrix)
-    model = _fit_pass_forest(spark, matrix, split, data_dir)
+    model = _fit_pass_forest(matrix, split)
     matrix.unpersist()
     return model
 
@@ -100,7 +102,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, device=DEVICE, as_of
 
     matrix = training.training_matrix(frozen).persist()
     split = training.stratified_split(matrix).persist()
-    model = _fit_pass_forest(spark, matrix, split, data_dir)
+    model = _fit_pass_forest(matrix, split)
     model_path = f"{root}/model"
     model.write().overwrite().save(model_path)
     spark.createDataFrame([(json.dumps(list(training.FEATURES)),)], "feature_order string").write.mode(
@@ -189,8 +191,8 @@ def bin_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     index = {b: i for i, b in enumerate(classes)}
     mapping = F.create_map(*[x for b, i in index.items() for x in (F.lit(b), F.lit(float(i)))])
     train = split.where(F.col("split") == "train").withColumn("label", mapping[F.col("majority_bin")])
-    if train.limit(1).count() == 0:
-        train = split.withColumn("label", mapping[F.col("majority_bin")])
+    if train.isEmpty():
+        raise ValueError("the split has no training rows; the table holds too few wafers")
     model = training.fit_forest(train, num_classes=max(2, len(classes)))
     test = split.where(F.col("split") == "test")
     back = F.create_map(*[x for b, i in index.items() for x in (F.lit(float(i)), F.lit(b))])

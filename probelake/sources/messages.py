@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from probelake.functions.documents import is_one_object
+
 DOCUMENT = T.StructType(
     [
         T.StructField("format", T.StringType()),
@@ -81,7 +83,7 @@ def with_document(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     return messages.withColumn("_text", text).withColumns(
         {
-            "_is_object": F.json_object_keys("_text").isNotNull(),
+            "_is_object": is_one_object("_text"),
             "_doc": F.from_json("_text", DOCUMENT),
         }
     )
@@ -125,6 +127,8 @@ def _compare(a: Column, b: Column, op: str) -> Column:
 def die_rows(decoded: DataFrame, measurement_type: str = "double") -> DataFrame:
     """One row per part record of decodable messages (``with_document`` output, reasons NULL).
 
+    A test repeated on one touchdown counts with its last record; a record without
+    a test name is skipped.
     The message's test records are sorted once by ``(x, y, td, name)``; each
     part finds its own run of records with two binary searches, so decoding
     stays linear-logarithmic in the size of the file and needs no shuffle.
@@ -132,10 +136,11 @@ def die_rows(decoded: DataFrame, measurement_type: str = "double") -> DataFrame:
     tests = F.coalesce(F.col("_doc.tests"), F.array())
     keyed = F.array_sort(
         F.transform(
-            tests,
-            lambda t: F.struct(
+            F.filter(tests, lambda t: t["name"].isNotNull()),
+            lambda t, i: F.struct(
                 F.struct(t["x"].alias("x"), t["y"].alias("y"), t["td"].alias("td")).alias("k"),
                 t["name"].alias("name"),
+                i.alias("i"),
                 t["result"].alias("result"),
             ),
         )
@@ -144,9 +149,15 @@ def die_rows(decoded: DataFrame, measurement_type: str = "double") -> DataFrame:
         F.coalesce(message_key_text(), F.col("_doc.file")).alias("stdf_filename"),
         F.col("_doc.header").alias("h"),
         F.col("_doc.parts").alias("parts"),
-        keyed.alias("_tests"),
+        keyed.alias("_sorted"),
     )
 
+    def last_of_its_name(e, i):
+        following = F.get("_sorted", i + 1)
+        return ~(e["k"].eqNullSafe(following["k"]) & e["name"].eqNullSafe(following["name"]))
+
+    staged = staged.select("stdf_filename", "h", "parts", F.filter("_sorted", last_of_its_name).alias("_tests"))
+
     def measured(p):
         key = F.struct(p["x"].alias("x"), p["y"].alias("y"), p["td"].alias("td"))
         lo = _bound("_tests", key, strict=True)

@@ -1,8 +1,8 @@
 """Reading source tables, writing managed tables, and the shared work folder.
 
 Every reader passes an explicit schema. Writers cast to the table contract first,
-partition by the contract's columns and report the rows they wrote through an
-``Observation``, so the count costs no second job.
+partition by the contract's columns and report the rows they wrote, counted from
+the footers of the new files.
 """
 
 from __future__ import annotations
@@ -23,42 +23,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one source table of ``data_dir`` with its contract schema.
-
-    A table stored in fewer splits than the cluster has cores (a single small
-    file, say) would run every map-side step in that many tasks; with
-    ``spread`` it is redistributed over the default parallelism first. A large
-    table already has enough splits and is left as scanned, so this costs a
-    shuffle only where the data is small.
-    """
-    schema = schemas.SOURCE_TABLES[name]
-    df = spark.read.schema(schema).parquet(table_path(data_dir, name))
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one source table of ``data_dir`` with its contract schema."""
+    return spark.read.schema(schemas.SOURCE_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The folder named by ``spark.checkpoint.dir``, or else the session's warehouse.
 
     Jobs write intermediate and output tables beneath it so that every executor
-    can read them back, and ``DataFrame.checkpoint`` cuts lineage there. On a
-    cluster a session without the setting is a configuration error; a
-    single-machine (``local``) session gets a private scratch folder instead.
+    can read them back, and ``DataFrame.checkpoint`` cuts lineage there.
     """
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-        import tempfile
-
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="probelake-"))
-        root = sc.getCheckpointDir()
-    elif not sc.getCheckpointDir():
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir() or spark.conf.get("spark.sql.warehouse.dir")
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 

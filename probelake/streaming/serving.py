@@ -27,7 +27,7 @@ def hourly_counts_stream(stream: DataFrame, delay: str = "2 hours") -> DataFrame
 
 
 def stream_prediction_counts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Run the hourly counts over the log stream; hours still open at the end are counted in batch."""
+    """Run the hourly counts over the log stream; hours still open at the end, or with late rows, are counted in batch."""
     root = root or tables.fresh_location(spark, "stream_prediction_counts")
     q = (
         hourly_counts_stream(table_stream(spark, data_dir, "served_predictions"))
@@ -42,11 +42,17 @@ def stream_prediction_counts(spark: SparkSession, data_dir: str, root: str | Non
     emitted = spark.read.schema("window_start timestamp, model_name string, status string, requests bigint").parquet(
         f"{root}/counts"
     )
-    log = tables.read_table(spark, data_dir, "served_predictions")
-    open_hours = log.withColumn("window_start", utc_floor("prediction_timestamp", 3600)).join(
-        emitted.select("window_start").distinct(), "window_start", "left_anti"
-    )
-    return emitted.unionByName(serving_ops.prediction_counts(open_hours.drop("window_start")))
+    return settle_hours(emitted, tables.read_table(spark, data_dir, "served_predictions"))
+
+
+def settle_hours(emitted: DataFrame, log: DataFrame) -> DataFrame:
+    """Emitted counts of the hours that they fully account for; recounted ones for open hours and those with late rows."""
+    hour = utc_floor("prediction_timestamp", 3600).alias("window_start")
+    in_log = log.groupBy(hour).agg(F.count_distinct("prediction_id").alias("_logged"))
+    counted = emitted.groupBy("window_start").agg(F.sum("requests").alias("_logged"))
+    settled = counted.join(in_log, ["window_start", "_logged"], "left_semi").select("window_start")
+    rest = log.withColumn("window_start", hour).join(settled, "window_start", "left_anti").drop("window_start")
+    return emitted.join(settled, "window_start", "left_semi").unionByName(serving_ops.prediction_counts(rest))
 
 
 def score_request_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

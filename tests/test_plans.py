@@ -16,7 +16,7 @@ def _exchanges(plan: str) -> int:
 
 
 def test_wafer_features_shuffle_once(spark, data_dir):
-    die = tables.read_table(spark, data_dir, "die_results", spread=False)
+    die = tables.read_table(spark, data_dir, "die_results")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         plan = _plan(feat.wafer_features(die))
@@ -26,20 +26,20 @@ def test_wafer_features_shuffle_once(spark, data_dir):
 
 
 def test_device_filter_reaches_scan(spark, data_dir):
-    die = tables.read_table(spark, data_dir, "die_results", spread=False)
+    die = tables.read_table(spark, data_dir, "die_results")
     plan = _plan(reports.worst_wafers(feat.wafer_features(die)))
     assert "PushedFilters: [IsNotNull(device), EqualTo(device,DX7100)]" in plan, plan
 
 
 def test_time_bounds_reach_scan(spark, data_dir):
-    die = tables.read_table(spark, data_dir, "die_results", spread=False)
+    die = tables.read_table(spark, data_dir, "die_results")
     plan = _plan(stats.kl_drift(die))
     assert "GreaterThanOrEqual(test_timestamp" in plan and "LessThan(test_timestamp" in plan, plan
 
 
 def test_no_python_in_relational_operators(spark, data_dir):
-    die = tables.read_table(spark, data_dir, "die_results", spread=False)
-    devices = tables.read_table(spark, data_dir, "devices", spread=False)
+    die = tables.read_table(spark, data_dir, "die_results")
+    devices = tables.read_table(spark, data_dir, "devices")
     for df in (
         feat.wafer_features(die),
         spatial.majority_bin(die),
@@ -49,3 +49,9 @@ def test_no_python_in_relational_operators(spark, data_dir):
     ):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan, plan
+
+
+def test_measurement_maps_stay_out_of_the_shuffle(spark, data_dir):
+    plan = _plan(feat.wafer_features(tables.read_table(spark, data_dir, "die_results"))).splitlines()
+    shuffle = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line)
+    assert not any("parametric_tests#" in line for line in plan[:shuffle]), plan

@@ -67,3 +67,38 @@ def test_stream_ingest_with_bounded_redelivery_state(spark, data_dir):
         ingest.run_available(q)
     batch = messages.assemble_die(tables.read_table(spark, data_dir, "tester_messages"))
     assert spark.read.parquet(f"{root}/die").count() == batch.count()
+
+
+def _newest_first(spark, data_dir, name, time):
+    """A folder whose table ``name`` is four files, the newest rows in the first."""
+    root = tables.fresh_location(spark, "test_order")
+    table = tables.read_table(spark, data_dir, name)
+    timed = table.withColumn("_t", F.unix_micros(time).cast("double"))
+    edges = [float("inf"), *timed.approxQuantile("_t", [0.75, 0.5, 0.25], 0.01), float("-inf")]
+    for high, low in zip(edges, edges[1:]):
+        part = timed.where((F.col("_t") < high) & (F.col("_t") >= low)).drop("_t")
+        part.coalesce(1).write.mode("append").parquet(tables.table_path(root, name))
+    return root
+
+
+def test_stream_dedupe_keeps_late_files(spark, data_dir):
+    folder = _newest_first(spark, data_dir, "die_results", "ingestion_timestamp")
+    out = die_streams.stream_dedupe_die(spark, folder)
+    die = tables.read_table(spark, folder, "die_results")
+    key = die_streams.REDELIVERY_KEY
+    assert _rows(out, key) == _rows(die.select(*key).distinct(), key)
+
+
+def test_stream_counts_include_late_files(spark, data_dir):
+    folder = _newest_first(spark, data_dir, "served_predictions", "prediction_timestamp")
+    out = serving_streams.stream_prediction_counts(spark, folder)
+    cols = ["window_start", "model_name", "status", "requests"]
+    assert _rows(out, cols) == _rows(serving.prediction_counts(tables.read_table(spark, folder, "served_predictions")), cols)
+
+
+def test_late_rows_are_settled(spark):
+    # Made-up: the stream emitted one of three keys, and a later repeat of it.
+    row = "stdf_filename string, die_x int, die_y int, test_timestamp timestamp, bin int"
+    emitted = spark.sql("SELECT 'a' stdf_filename, 1 die_x, 1 die_y, CAST(NULL AS timestamp) test_timestamp, 1 bin FROM range(2)").to(spark.createDataFrame([], row).schema)
+    die = emitted.unionByName(spark.createDataFrame([("a", 2, 1, None, 1), (None, 2, 1, None, 1), (None, 2, 1, None, 1)], row))
+    assert _rows(die_streams.settle_redeliveries(emitted, die), ["die_x", "bin"]) == [(1, 1), (2, 1), (2, 1)]
