@@ -42,14 +42,15 @@ def propagate(links: DataFrame, shards: int, quotas: list[int], rounds: int) ->
         lucky = F.when(F.col("crowd") > F.get(F.array(*map(F.lit, room)), F.col("wish")), own).otherwise(draw)
         moved = moves.select("id", F.when(lucky < F.get(admitted, F.col("wish")), F.col("wish")).otherwise(F.col("shard")).alias("shard"))
         state = stored(state.select("id", "key").join(moved, "id"), "shard-round")
-    near = state.groupBy("key", "shard").agg(F.count("*").alias("near"))
+    near = stored(state.groupBy("key", "shard").agg(F.count("*").alias("near")), "shard-crowds")
     return state.join(near, ["key", "shard"]).groupBy("id", "shard").agg(F.min(F.struct("key", "near")).alias("first")).select("id", "shard", "first.*")
 
 
 def _wishes(state: DataFrame, room: list[int], turn: int) -> DataFrame:
     """Per document: its shard, and the one with most neighbours among those with room and its own."""
     counts = state.groupBy("key", "shard").agg(F.count("*").alias("n"))
-    votes = counts.groupBy("key").agg(F.collect_list(F.struct("shard", "n")).alias("votes"), F.sum("n").alias("crowd"))
+    # Stored, because Spark splits a busy key's side of a join only if the other side is not aggregated in the same stage.
+    votes = stored(counts.groupBy("key").agg(F.collect_list(F.struct("shard", "n")).alias("votes"), F.sum("n").alias("crowd")), "shard-votes")
     open_shards = F.array(*[F.lit(s) for s, free in enumerate(room) if free] or [F.lit(-1)])
     heard = state.join(votes, "key").groupBy("id", "shard").agg(
         F.flatten(F.collect_list("votes")).alias("votes"), F.min("key").alias("first_key"), F.max("crowd").alias("crowd")
@@ -79,7 +80,7 @@ def balanced_shards(docs: DataFrame, links: DataFrame, shards: int, rounds: int
     """
     total = docs.count()
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
-    shared = links.where("key is not null").groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1").select("key")
+    shared = stored(links.where("key is not null").groupBy("key").agg(F.count("*").alias("_n")).where("_n > 1").select("key"), "shard-keys")
     placed = propagate(links.join(shared, "key").select("id", "key"), shards, quotas, rounds)
     # Neighbours stand together in their shard, so that the quota cuts through few keys; large crowds are spread over cells.
     cells = cell_count(total // shards)
