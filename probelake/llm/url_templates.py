@@ -100,7 +100,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], most_blocked: float = 0.
     parsed = pages.select("page_id", host.alias("host"), path.alias("path"), matching_rule(rules, host, path).alias("rule"))
     blocking = [rule for rule, verdict in rules.items() if verdict == "block"]
     labelled = stored(templates(parsed).withColumn("blocked", F.col("rule").isin(blocking)), "url-templates")
-    judged = labelled.join(blocked_shares(labelled), ["host", "template"])
+    # Stored, because Spark splits a busy template's side of a join only if the other side is not aggregated in the same stage.
+    judged = labelled.join(stored(blocked_shares(labelled), "url-shares"), ["host", "template"])
     learned = F.when(F.col("blocked_share") >= most_blocked, "block").otherwise("allow")
     fixed = F.when(F.col("blocked"), "block").otherwise("allow")
     return judged.select(
