@@ -18,11 +18,7 @@ OUTPUT = "file_name string, n_bytes bigint, decodes boolean, part_records bigint
 
 
 def describe_files(files: DataFrame) -> DataFrame:
-    """Per file: name, size, whether it decodes, and its part records when it does.
-
-    File names are stored percent-encoded (a tester file name may contain
-    ``/``); the path column encodes them once more, so the name is decoded twice.
-    """
+    """Per file: name, size, whether it decodes, and its part records when it does."""
     staged = files.select(
         F.element_at(F.split("path", "/"), -1).alias("file_name"),
         F.col("length").alias("n_bytes"),
@@ -31,7 +27,7 @@ def describe_files(files: DataFrame) -> DataFrame:
     docs = messages.with_document(staged)
     ok = messages.failure_reason().isNull()
     return docs.select(
-        F.try_url_decode(F.try_url_decode("file_name")).alias("file_name"),
+        "file_name",
         F.col("n_bytes").cast("long"),
         ok.alias("decodes"),
         F.when(ok, F.size(F.coalesce(F.col("_doc.parts"), F.array()))).cast("long").alias("part_records"),

@@ -79,3 +79,15 @@ def test_dead_letter_reasons(spark):
                        3: ("missing_field", "k4"), 5: ("not_json", None)}
     die = messages.assemble_die(df).collect()
     assert len(die) == 1 and die[0].stdf_filename == "f" and die[0].parametric_tests == {"IDDQ": 1.5}
+
+
+def test_landed_files_keep_their_names(spark, tmp_path):
+    # Made-up file names and contents.
+    from probelake.streaming.files import tester_file_ingest
+
+    names = {"lot+1 a%20b.stdf", "plain.stdf", "Prüfung #7.stdf"}
+    (tmp_path / "landing").mkdir()
+    for name in names:
+        (tmp_path / "landing" / name).write_text("no document")
+    found = tester_file_ingest(spark, str(tmp_path / "landing"), str(tmp_path / "out")).collect()
+    assert {r.file_name for r in found} == names and not any(r.decodes for r in found)
