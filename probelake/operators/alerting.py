@@ -49,7 +49,8 @@ def _episodes(holding: DataFrame, rule: str, severity: str, step: int, hold: int
 def alert_evaluation(samples: DataFrame, log: DataFrame) -> DataFrame:
     """Pending and firing episodes of all fifteen rules."""
     parts = []
-    distinct = series.distinct_samples(samples)
+    rule_metrics = {r[1] for r in GAUGE_RULES} | {"workflow_failed_runs_total"}
+    distinct = series.distinct_samples(samples, sorted(rule_metrics))
 
     gauges = distinct.where(
         F.col("metric").isin(sorted({r[1] for r in GAUGE_RULES}))
@@ -64,10 +65,10 @@ def alert_evaluation(samples: DataFrame, log: DataFrame) -> DataFrame:
         )
         parts.append(_episodes(holding, rule, severity, EVAL_STEP, hold))
 
-    p95 = serving.latency_p95(log).where("above_threshold").select(
+    p95 = serving.latency_p95(log, slide_seconds=EVAL_STEP).where("above_threshold").select(
         F.col("model_name").alias("subject"), F.timestamp_add("SECOND", F.lit(300), F.col("window_start")).alias("t")
     )
-    parts.append(_episodes(p95, "HighPredictionLatency", "warning", 300, 300))
+    parts.append(_episodes(p95, "HighPredictionLatency", "warning", EVAL_STEP, 300))
 
     errors = serving.failure_ratio(log).where(F.col("failure_ratio") > 0.1).select(
         F.col("model_name").alias("subject"), F.timestamp_add("SECOND", F.lit(300), F.col("window_start")).alias("t")

@@ -57,7 +57,7 @@ def counter_rate(samples: DataFrame, range_seconds: int = 300) -> DataFrame:
     The increase sums the steps between consecutive samples that both lie in
     the range, i.e. every step in the range except the one into its first sample.
     """
-    counters = with_steps(distinct_samples(samples).where(F.col("metric").endswith("_total")))
+    counters = with_steps(distinct_samples(samples.where(F.col("metric").endswith("_total"))))
     micros = F.unix_micros("ts")
     frame = Window.partitionBy("series").orderBy(micros).rangeBetween(-(range_seconds * _US - 1), 0)
     n = F.count(F.lit(1)).over(frame)
@@ -147,7 +147,7 @@ def resource_utilization(samples: DataFrame, step_seconds: int = 60, lookback_se
         samples,
         ["cpu_idle_seconds_total", "mem_available_bytes", "mem_total_bytes", "disk_free_bytes", "disk_size_bytes"],
     )
-    lo, hi = _global_bounds(distinct_samples(samples), step_seconds)
+    lo, hi = _global_bounds(samples, step_seconds)
     staged = with_steps(node).select(
         "series", "ts", "value", "metric", F.col("labels")["instance"].alias("instance"), "prev_ts", "step"
     )
@@ -206,7 +206,7 @@ def quality_failure_ratio(
     checks = distinct_samples(samples, ["quality_checks_total"]).select(
         "series", "ts", "value", F.col("labels")["stack"].alias("stack"), F.col("labels")["result"].alias("result")
     )
-    lo, hi = _global_bounds(distinct_samples(samples), step_seconds)
+    lo, hi = _global_bounds(samples, step_seconds)
     inc = windowed_increase(checks, range_seconds, step_seconds, keep=["stack", "result"])
     inc = inc.where((F.col("t") >= lo) & (F.col("t") <= hi))
     per = inc.groupBy("stack", "t").agg(

@@ -52,11 +52,14 @@ def _fit_pass_forest(matrix: DataFrame, split: DataFrame) -> PipelineModel:
     return training.fit_forest(train)
 
 
-def pass_forest(spark: SparkSession, data_dir: str, device: str | None = None, as_of=AS_OF, days=120) -> PipelineModel:
-    """The wafer-pass forest that scoring uses, fitted as the weekly retraining fits its own.
+def pass_forest(spark: SparkSession, data_dir: str, device: str | None = None, as_of=AS_OF, days=120,
+                model_path: str | None = None) -> PipelineModel:
+    """The wafer-pass forest that scoring uses: the one saved at ``model_path``, or one fitted as the weekly retraining fits its own.
 
-    It learns from the wafers of ``device`` (all devices by default) tested in the ``days`` before ``as_of``.
+    A fitted one learns from the wafers of ``device`` (all devices by default) tested in the ``days`` before ``as_of``.
     """
+    if model_path:
+        return PipelineModel.load(model_path)
     matrix = training.training_matrix(training_extract(spark, data_dir, device, as_of, days)).persist()
     split = training.stratified_split(matrix)
     model = _fit_pass_forest(matrix, split)
@@ -159,9 +162,9 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, device=DEVICE, as_of
     )
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Importances of the retrained forest's 11 features, ranked."""
-    return training.feature_importance(pass_forest(spark, data_dir), spark)
+def feature_importance(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Importances of the 11 features of the forest saved at ``model_path`` (by default a new one), ranked."""
+    return training.feature_importance(pass_forest(spark, data_dir, model_path=model_path), spark)
 
 
 def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:

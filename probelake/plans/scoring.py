@@ -46,9 +46,9 @@ def _score_forest(model, rows: DataFrame) -> DataFrame:
     )
 
 
-def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every valid wafer-pass vector with the retrained forest, one row per vector."""
-    model = pass_forest(spark, data_dir)
+def batch_score(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every valid wafer-pass vector with the forest saved at ``model_path`` (by default a new one), one row per vector."""
+    model = pass_forest(spark, data_dir, model_path=model_path)
     vectors = scoring.explode_vectors(_validated(spark, data_dir)).where(F.col("model_key") == PASS_KEY)
     scored = _score_forest(model, vectors.select("request_id", "position", "features"))
     return scored.select("request_id", F.col("position").cast("int"), "probability", "prediction")
@@ -62,7 +62,7 @@ def _tables(spark: SparkSession, data_dir: str):
     return wafers.join(bins, list(WAFER_KEY)).persist(), lots.persist()  # released once the models are fitted
 
 
-def _fit_scorer(spark, data_dir, name, kind, names, wafers, lots):
+def _fit_scorer(spark, data_dir, name, kind, names, wafers, lots, model_path=None):
     """A function from rows with a ``features`` array to rows with ``prediction`` and ``confidence``."""
     wafer_cols = set(MANAGED_TABLES["wafer_features"][0].fieldNames())
     on_wafers = set(names) <= wafer_cols
@@ -72,7 +72,7 @@ def _fit_scorer(spark, data_dir, name, kind, names, wafers, lots):
                          *([F.col("majority_bin")] if on_wafers else []))
     if kind == "class":
         if name == PASS_MODEL:
-            model = pass_forest(spark, data_dir)
+            model = pass_forest(spark, data_dir, model_path=model_path)
         else:
             train = data.select("features", (F.col("_y") > training.PASS_THRESHOLD).cast("int").alias("label"))
             model = training.fit_forest(train, numTrees=30)
@@ -122,9 +122,11 @@ ROUTED_COLUMNS = ["request_id", "position", "model_key", "model_name", "model_ve
                   "feature_names", "metadata", "features"]
 
 
-def build_router(spark: SparkSession, data_dir: str):
+def build_router(spark: SparkSession, data_dir: str, model_path: str | None = None):
     """Fit every catalog model once; return a function scoring exploded request vectors.
 
+    The wafer-pass forest is loaded from ``model_path`` if that is given.
+
     The returned function takes rows of :func:`probelake.operators.scoring.explode_vectors`
     and gives one row per vector with the routed model version, a status and the prediction.
     """
@@ -134,7 +136,8 @@ def build_router(spark: SparkSession, data_dir: str):
     scorers = {}
     for entry in catalog.select("model_name", "output_kind", "feature_names").distinct().collect():
         scorers[entry["model_name"]] = _fit_scorer(
-            spark, data_dir, entry["model_name"], entry["output_kind"], list(entry["feature_names"]), wafers, lots
+            spark, data_dir, entry["model_name"], entry["output_kind"], list(entry["feature_names"]), wafers, lots,
+            model_path,
         )
     wafers.unpersist()
     lots.unpersist()
@@ -166,9 +169,10 @@ def build_router(spark: SparkSession, data_dir: str):
     return route
 
 
-def route_and_score(spark: SparkSession, data_dir: str, with_confidence: bool = False) -> DataFrame:
+def route_and_score(spark: SparkSession, data_dir: str, with_confidence: bool = False,
+                    model_path: str | None = None) -> DataFrame:
     """Score each valid vector with the Production version of the model its key names."""
-    route = build_router(spark, data_dir)
+    route = build_router(spark, data_dir, model_path)
     vectors = scoring.explode_vectors(_validated(spark, data_dir))
     return route(vectors, with_confidence)
 

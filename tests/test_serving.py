@@ -3,7 +3,9 @@ import os
 import pytest
 
 from row_checks import assert_same_rows, duckdb_rows
-from probelake.operators import serving
+from probelake.operators import alerting, serving, training
+from probelake.plans import models as model_jobs
+from probelake.plans import scoring as scoring_jobs
 from probelake.plans import serving as jobs
 
 CASES = [
@@ -59,3 +61,30 @@ def test_class_report_means(spark):
 def test_other_serving_jobs_run(spark, data_dir):
     for job in (jobs.latency_p95, jobs.class_report, jobs.accuracy_trend, jobs.ab_test_verdict):
         job(spark, data_dir).collect()
+
+
+def test_latency_alert_sees_a_breach_across_two_windows(spark):
+    # Made-up log: slow answers from 00:02 to 00:11:30 fill one window of a five-minute grid only; fast ones surround them.
+    from datetime import datetime, timedelta
+
+    start = datetime(2026, 1, 1)
+    rows = [
+        (f"p{i}", "m", "success", start + timedelta(seconds=10 * i), 900.0 if 120 <= 10 * i < 690 else 20.0)
+        for i in range(120)
+    ]
+    log = spark.createDataFrame(rows, "prediction_id string, model_name string, status string, prediction_timestamp timestamp, latency_ms double")
+    samples = spark.createDataFrame([], "metric string, labels map<string,string>, ts timestamp, value double")
+    (found,) = alerting.alert_evaluation(samples, log).where("rule = 'HighPredictionLatency'").collect()
+    assert found.state == "firing" and found.firing_at == found.started_at + timedelta(minutes=5)
+
+
+def test_scoring_uses_a_saved_forest(spark, tiny_dir, tmp_path, monkeypatch):
+    # Made-up training rows: the first feature alone decides the label.
+    rows = [([i / 40.0] + [0.0] * 10, int(i > 20)) for i in range(40)]
+    model = training.fit_forest(spark.createDataFrame(rows, "features array<double>, label int"), numTrees=5)
+    path = str(tmp_path / "model")
+    model.save(path)
+    monkeypatch.setattr(training, "fit_forest", lambda *a, **k: pytest.fail("a model was trained"))
+    scored = scoring_jobs.batch_score(spark, tiny_dir, model_path=path).collect()
+    assert scored and all(r.prediction == (r.probability > 0.5) for r in scored)
+    assert model_jobs.feature_importance(spark, tiny_dir, model_path=path).count() == 11
