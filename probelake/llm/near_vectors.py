@@ -6,11 +6,16 @@ each; a vector is filed under its substring and all that differ in one bit, so t
 two vectors meet if any of their substrings differ in two bits or fewer. Vectors
 that meet and whose codes are close are compared by the cosine of the originals.
 
+Larger tables need longer substrings, which agree less often. Further rotations
+then lengthen the codes, so that there are enough substrings for near vectors to
+meet as surely as in a small table.
+
 Equal vectors are one entry, however many there are.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,35 +42,52 @@ def learn_rotation(sample: np.ndarray, turns: int = 40, seed: int = 1) -> np.nda
     return axes @ rotation
 
 
-def _codes(vectors: DataFrame, projection: np.ndarray) -> DataFrame:
-    width, bits = projection.shape
+def substrings(entries: int, bits: int, cosine: float, found: float) -> tuple[int, int]:
+    """The width of substrings for so many ``entries``, and how many it takes for a share ``found`` of pairs to meet.
+
+    The share is that expected of pairs at ``cosine`` exactly, whose signs differ in
+    proportion to their angle; closer pairs meet more often.
+    """
+    # Substrings as long as the number of entries asks for keep the tables' cells equally full at every size.
+    width = min(bits, max(8, math.ceil(math.log2(max(entries, 2)))))
+    differ = math.acos(max(-1.0, min(1.0, cosine))) / math.pi
+    missed = 1 - sum(math.comb(width, k) * differ**k * (1 - differ) ** (width - k) for k in range(3))
+    needed = math.ceil(math.log(1 - found) / math.log(missed)) if missed > 1e-12 else 1
+    return width, max(bits // width, needed)
+
+
+def _codes(vectors: DataFrame, projections: list[np.ndarray], width: int, tables: int) -> DataFrame:
+    """Per vector its code by the first projection, and the substrings of its codes by all of them."""
+    size, bits = projections[0].shape
+    projection = np.hstack(projections)
+    places = 1 << np.arange(width, dtype=np.int64)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("vector").to_pylist()
             # A vector of another length is cut or filled up for its code only; cosines compare equal lengths.
-            rows = np.array([(v + [0.0] * width)[:width] for v in lists], dtype=np.float64).reshape(len(lists), width)
-            signs = np.zeros((len(lists), BITS), dtype=np.uint8)
-            signs[:, :bits] = rows @ projection > 0
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.packbits(signs, axis=1).view(">i8").ravel().astype(np.int64))], names=["id", "code"])
-
-    return vectors.select("id", "vector").mapInArrow(encode, "id long, code long")
-
-
-def _meetings(codes: DataFrame, entries: int, bits: int, most_apart: int) -> DataFrame:
+            rows = np.array([(v + [0.0] * size)[:size] for v in lists], dtype=np.float64).reshape(len(lists), size)
+            signs = rows @ projection > 0
+            code = np.zeros((len(lists), BITS), dtype=np.uint8)
+            code[:, :bits] = signs[:, :bits]
+            parts = signs[:, : tables * width].reshape(len(lists) * tables, width) @ places
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("id"),
+                    pa.array(np.packbits(code, axis=1).view(">i8").ravel().astype(np.int64)),
+                    pa.ListArray.from_arrays(pa.array(np.arange(len(lists) + 1, dtype=np.int32) * tables), pa.array(parts)),
+                ],
+                names=["id", "code", "parts"],
+            )
+
+    return vectors.select("id", "vector").mapInArrow(encode, "id long, code long, parts array<long>")
+
+
+def _meetings(codes: DataFrame, width: int, most_apart: int) -> DataFrame:
     """Pairs (a, b) whose codes differ in ``most_apart`` bits at most and agree nearly on a substring."""
-    # Substrings as long as the number of entries asks for keep the tables' cells equally full at every size.
-    width = min(bits, max(8, int(np.ceil(np.log2(max(entries, 2))))))
-    tables = max(1, bits // width)
-    mask = (1 << width) - 1
-
-    def part(code: Column, table: Column) -> Column:
-        return F.call_function("shiftrightunsigned", code, (BITS - width - table * width).cast("int")).bitwiseAND(F.lit(mask))
-
     flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << k).cast("long") for k in range(width)])
     filed = (
-        codes.select("id", "code", F.explode(F.sequence(F.lit(0), F.lit(tables - 1))).alias("table"))
-        .withColumn("own", part(F.col("code"), F.col("table")))
+        codes.select("id", "code", F.posexplode("parts").alias("table", "own"))
         .select("id", "code", "table", "own", F.explode(flips).alias("flip"))
         .select("id", "code", "table", "own", F.col("own").bitwiseXOR(F.col("flip")).alias("cell"))
     )
@@ -80,12 +102,16 @@ def _meetings(codes: DataFrame, entries: int, bits: int, most_apart: int) -> Dat
     return a.join(b, ["table", "cell"]).where((F.col("id_a") < F.col("id_b")) & close & (F.col("cell") == one_cell)).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")).distinct()
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.9, sample: int = 10_000, most_apart: int = 22) -> DataFrame:
+def near_vectors(
+    vectors: DataFrame, cosine: float = 0.9, sample: int = 10_000, most_apart: int = 22, found: float = 0.98, room: int = 0
+) -> DataFrame:
     """Link the rows of ``vectors`` (vec_id, embedding) whose cosine is ``cosine`` or more.
 
     Returns per row: vec_id, n_links, component_id (the smallest vec_id reachable)
-    and kept. The rotation is fitted on about ``sample`` vectors; every vector is
-    filed and looked up. Vectors that are missing, empty, zero, or have a missing or
+    and kept. Rotations are fitted on about ``sample`` vectors; every vector is
+    filed and looked up. Of the pairs at ``cosine`` a share of ``found`` is expected
+    to be linked, whatever the number of vectors. Tables are laid out for ``room``
+    different vectors if there are fewer. Vectors that are missing, empty, zero, or have a missing or
     non-finite component link to nothing; so do vectors of different lengths.
     """
     values = F.col("embedding").cast("array<double>")
@@ -103,8 +129,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, sample: int = 10_000,
     width = max(map(len, lists), key=[len(v) for v in lists].count)
     units = np.array([v for v in lists if len(v) == width])
     units /= np.abs(units).max(axis=1, keepdims=True)
-    projection = learn_rotation(units / np.linalg.norm(units, axis=1, keepdims=True))
-    pairs = _meetings(stored(_codes(classes, projection), "vector-codes"), entries, projection.shape[1], most_apart)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    bits = min(BITS, width)
+    length, tables = substrings(max(entries, room), bits, cosine, found)
+    projections = [learn_rotation(units, seed=k + 1) for k in range(math.ceil(tables * length / bits))]
+    pairs = _meetings(stored(_codes(classes, projections, length, tables), "vector-codes"), length, most_apart)
 
     def dot(x: Column, y: Column) -> Column:
         return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda total, p: total + p)

@@ -24,5 +24,18 @@ def test_links_equal_all_cosines(spark):
     assert got[10_006].component_id == 10_005 and got[700].component_id == 0 and not got[700].kept
 
 
+def test_large_tables_find_as_many_links(spark):
+    #: Made-up vectors: pairs at a cosine just above 0.9.
+    rng = np.random.default_rng(5)
+    base, other = rng.normal(size=(2, 1000, 64))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    other -= (other * base).sum(axis=1, keepdims=True) * base
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    vectors = np.vstack([base, 0.901 * base + np.sqrt(1 - 0.901**2) * other])
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    for room in (1_000_000, 10_000_000):
+        assert near_vectors(rows, room=room).where("n_links > 0").count() >= 0.95 * len(vectors)
+
+
 def test_an_empty_table_links_nothing(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
