@@ -16,7 +16,7 @@ from probelake.llm.mixing import curriculum, mixed
 from probelake.llm.near_copies import near_copies
 from probelake.llm.packing import pack
 from probelake.llm.quality_ranking import fit_ranking, score_quality
-from probelake.llm.quality_rules import fit_quality_rules, judge
+from probelake.llm.quality_rules import fit_quality_rules, let, rule_features, text_counts, verdict
 from probelake.llm.storage import stored
 
 
@@ -32,9 +32,9 @@ def _own_name(docs: DataFrame, name: str) -> str:
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that pass the base rules and the rules learned from labelled ones."""
-    name = _own_name(docs, "judged")
-    return judge(docs, fit_quality_rules(docs, _quality_labels(spark, sf_dir)), name).where(F.col(name)["kept"]).drop(name)
+    """Keep documents that pass the rules learned from labelled ones; short texts stay unless a rule rejects them."""
+    rules = fit_quality_rules(docs, _quality_labels(spark, sf_dir))
+    return docs.where(let(text_counts(F.col("text")), lambda counts: verdict(rules, rule_features(counts))))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,3 +23,10 @@ def test_stages_follow_each_other(spark, data_dir):
     assert mixed.columns == columns and mixed.select("doc_id").distinct().count() <= len(ids)
     packed = corpus_pipeline.pack_sequences(spark, mixed, data_dir)
     assert packed.where("piece = 0").count() == mixed.count()
+
+
+def test_rules_keep_good_documents_of_any_length(spark, data_dir):
+    docs = jobs.table(spark, data_dir, "documents")
+    quality = jobs.table(spark, data_dir, "labels").select("doc_id", "quality")
+    kept = corpus_pipeline.apply_rules(spark, docs, data_dir).join(quality, "doc_id")
+    assert kept.where("quality = 1").count() >= 0.98 * docs.join(quality, "doc_id").where("quality = 1").count()
