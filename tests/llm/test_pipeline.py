@@ -25,6 +25,15 @@ def test_stages_follow_each_other(spark, data_dir):
     assert packed.where("piece = 0").count() == mixed.count()
 
 
+def test_near_copies_with_repeated_and_missing_ids(spark, data_dir):
+    #: Made-up texts of different words.
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    rows = [(1, one), (1, one), (2, two), (2, three), (None, four), (None, four), (None, one), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_copies(spark, docs, data_dir).collect()
+    assert sorted(r.text or "" for r in kept) == ["", one, two, three, four]
+
+
 def test_rules_keep_good_documents_of_any_length(spark, data_dir):
     docs = jobs.table(spark, data_dir, "documents")
     quality = jobs.table(spark, data_dir, "labels").select("doc_id", "quality")
