@@ -42,12 +42,14 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal all documents to 24 shards of equal row counts, equal texts together as far as they fit.
 
-    A missing text has size 8 and no checksum, and is linked to nothing.
+    A missing text has size 8 and no checksum, and is linked to nothing. Every row
+    has a place of its own, also if its doc_id is missing or repeated.
     """
     text = F.col("text")
     facts = stored(
         table(spark, data_dir, "documents").select(
-            F.col("doc_id").alias("id"),
+            F.monotonically_increasing_id().alias("id"),
+            "doc_id",
             (F.coalesce(F.octet_length(text), F.lit(0)) + 8).cast("long").alias("size"),
             F.crc32(text).alias("text_crc32"),
             F.when(text.isNotNull(), F.concat_ws("-", F.hex(F.xxhash64(text)), F.hex(F.crc32(text)), F.octet_length(text))).alias("key"),
@@ -56,7 +58,7 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     shards = balanced_shards(facts.select("id"), facts.select("id", "key"), SHARDS)
     return facts.join(shards, "id").select(
-        F.col("id").alias("doc_id"),
+        "doc_id",
         "size",
         "text_crc32",
         F.lit("rows").alias("law"),

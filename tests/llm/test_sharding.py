@@ -31,6 +31,14 @@ def test_documents_get_equal_shards_and_copies_meet(spark, data_dir):
     assert together > 0.95
 
 
+def test_rows_with_missing_and_repeated_ids_have_places_of_their_own(spark, tmp_path):
+    rows = [(None, "a"), (None, "b"), (1, "c"), (1, "c"), (2, "d"), (2, "e"), *[(i, f"text {i}") for i in range(3, 60)]]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = jobs.shard_documents(spark, str(tmp_path)).collect()
+    assert Counter(r.doc_id for r in got) == Counter(i for i, _ in rows)
+    check_balance(got, 24)
+
+
 def test_a_crowd_larger_than_a_shard_fills_shards(spark):
     ids = spark.range(600).select("id")
     links = ids.selectExpr("id", "case when id < 300 then 'crowd' when id < 400 then concat('pair', id div 2) when id < 450 then null else cast(id as string) end key")
