@@ -58,8 +58,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences for training."""
-    return pack(docs, tokenizer_file(), SEQUENCE_TOKENS)
+    """Pack all documents into sequences for training; every piece carries its token ids."""
+    return pack(docs, tokenizer_file(), SEQUENCE_TOKENS, with_ids=True)
 
 
 STAGES = [

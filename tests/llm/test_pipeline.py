@@ -23,6 +23,7 @@ def test_stages_follow_each_other(spark, data_dir):
     assert mixed.columns == columns and mixed.select("doc_id").distinct().count() <= len(ids)
     packed = corpus_pipeline.pack_sequences(spark, mixed, data_dir)
     assert packed.where("piece = 0").count() == mixed.count()
+    assert packed.where("size(ids) = length").count() == packed.count()
 
 
 def test_near_copies_with_repeated_and_missing_ids(spark, data_dir):
