@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 
 from probelake.llm.language_model import fit_language_model, score_texts
 from probelake.llm.languages import fit_languages, label_languages
+from probelake.llm.manifest import climb, digest, field, manifest, path_digest
 from probelake.llm.mixing import curriculum
 from probelake.llm.near_copies import near_copies
 from probelake.llm.near_vectors import near_vectors
 from probelake.llm.packing import pack
 from probelake.llm.quality_ranking import fit_ranking, score_quality
 from probelake.llm.quality_rules import fit_quality_rules, judge
+from probelake.llm.sentence_pieces import encode_texts
 from probelake.llm.sharding import balanced_shards
 from probelake.llm.storage import stored
 from probelake.llm.url_templates import judge_urls
@@ -73,6 +75,41 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(table(spark, data_dir, "documents"), tokenizer_file(), SEQUENCE_TOKENS)
 
 
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode all documents with a SentencePiece vocabulary and decode them again; ids and texts are returned as checksums."""
+    coded = encode_texts(table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "agrees",
+    )
+
+
+def vouch_for_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the manifest of all documents, then check each against it after half of the texts have lost their line breaks.
+
+    A document whose text had a line break to lose no longer leads to the root.
+    """
+    docs = table(spark, data_dir, "documents")
+
+    def leaf(text):
+        return digest(*[field(c) for c in (F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)])
+
+    text = F.col("text")
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, leaf(F.translate(text, "\n", ""))).otherwise(leaf(text))
+    leaves = docs.select("doc_id", "source", leaf(text).alias("leaf"), tampered.alias("tampered"))
+    found = manifest(leaves, "source", "doc_id").withColumn("folded", climb(F.col("tampered"), F.col("path")))
+    return found.select(
+        "doc_id",
+        *[F.lower(F.hex(c)).alias(c) for c in ("leaf", "subroot", "root")],
+        path_digest(F.col("path")).alias("proof_sha256"),
+        F.lower(F.hex("folded")).alias("folded_root"),
+        (F.col("folded") == F.col("root")).alias("verified"),
+    )
+
+
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all documents to source weights 1, 2, 3 in turn, in training order."""
     return curriculum(table(spark, data_dir, "documents")).select(
