@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ from probelake.llm.words import split_words, text_slices
 #: Letters, then ASCII punctuation without the apostrophe: the tokenizer always parts them there.
 _LETTERS_AND_MARKS = r"^(?P<letters>\p{L}+)(?P<marks>[!-&(-/:-@\[-`{-~]*)$"
 _JOINED = 500
+#: Bytes of text whose distinct words are encoded together; the more, the fewer words are encoded twice.
+ENCODED_BYTES = 8 << 20
 
 
 class WordEncoder:
@@ -112,6 +115,12 @@ class WordEncoder:
         return ids, ends
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this worker process. Tasks share it, as the memory of a dropped tokenizer does not come back."""
+    return WordEncoder(tokenizer_json)
+
+
 def _joined(parts: list[np.ndarray], kind) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, dtype=kind)
 
@@ -133,8 +142,8 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, length: int, with_ids: bo
     ] + [T.StructField("ids", T.ArrayType(T.IntegerType()))] * with_ids
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(shared.value)
-        for batch in (part for whole in batches for part in text_slices(whole)):
+        encoder = _encoder(shared.value)
+        for batch in (part for whole in batches for part in text_slices(whole, limit=ENCODED_BYTES)):
             ids, ends = encoder.texts(batch.column("text"))
             sizes = np.diff(ends, prepend=0)
             count = -(-sizes // length)

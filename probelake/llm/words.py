@@ -18,7 +18,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 GAP_PATTERN = r"[\x20\x09-\x0D]+"
 GAP_CHARACTERS = "\t\n\x0b\x0c\r "
 #: Arrow batches are worked through in pieces of about this many bytes of text.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 1 << 20
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
