@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from probelake.llm.collocations import collocations
 from probelake.llm.language_model import fit_language_model, score_texts
 from probelake.llm.languages import fit_languages, label_languages
 from probelake.llm.manifest import climb, digest, field, manifest, path_digest
@@ -75,6 +76,11 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(table(spark, data_dir, "documents"), tokenizer_file(), SEQUENCE_TOKENS)
 
 
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together, over all documents."""
+    return collocations(table(spark, data_dir, "documents"))
+
+
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode all documents with a SentencePiece vocabulary and decode them again; ids and texts are returned as checksums."""
     coded = encode_texts(table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
