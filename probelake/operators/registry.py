@@ -114,6 +114,32 @@ def stage_transition(versions: DataFrame, decisions: DataFrame) -> DataFrame:
     )
 
 
+def roll_back(versions: DataFrame, trend: DataFrame) -> DataFrame:
+    """The version table after the previous champion of every model to be rolled back has returned to Production.
+
+    A model is rolled back if its latest week in ``trend`` says so. Its champion is
+    its highest Production version, the previous one the highest below that which is
+    or was in Production; without either, the model stays as it is.
+    """
+    latest = trend.groupBy("model_name").agg(F.max_by("action", "week_start").alias("_action"))
+    champions = (
+        versions.where("stage = 'Production'")
+        .join(latest.where("_action = 'rollback'"), "model_name", "left_semi")
+        .groupBy("model_name")
+        .agg(F.max("version").alias("_champion"))
+    )
+    served = versions.where("stage in ('Production', 'Archived')").join(champions, "model_name").where("version < _champion")
+    previous = served.groupBy("model_name").agg(F.max("version").alias("_previous"))
+    stage = (
+        F.when(F.col("version") == F.col("_previous"), F.lit("Production"))
+        .when(F.col("_previous").isNotNull() & (F.col("stage") == "Production"), F.lit("Archived"))
+        .otherwise(F.col("stage"))
+    )
+    return versions.join(previous, "model_name", "left").select(
+        "model_name", "version", "run_id", stage.alias("stage"), (~stage.eqNullSafe(F.col("stage"))).alias("changed")
+    )
+
+
 def run_leaderboard(runs: DataFrame, min_depth: int = 8, max_depth: int = 12) -> DataFrame:
     """Finished runs with a numeric ``max_depth`` in range, dense-ranked by test F1 within each experiment."""
     depth = F.col("params")["max_depth"].try_cast("double")

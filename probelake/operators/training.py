@@ -153,6 +153,32 @@ def time_split(wafers: DataFrame, train_months=range(1, 10), validation_months=(
     return wafers.withColumn("split", split)
 
 
+def split_by_period(wafers: DataFrame, year_start: str, month_days: int) -> DataFrame:
+    """Train/validation/test by the test time of each wafer, in a year of twelve months of ``month_days`` days.
+
+    Months 1 to 9 train, 10 and 11 validate, 12 tests. Times outside the year
+    count as its first or last month.
+    """
+    start = F.unix_micros(utc_timestamp(year_start))
+    month = F.floor((F.unix_micros("last_test_timestamp") - start) / (month_days * 86_400_000_000)) + 1
+    period = F.least(F.greatest(month, F.lit(1)), F.lit(12)).cast("int")
+    split = F.when(period <= 9, F.lit("train")).when(period <= 11, F.lit("validation")).otherwise(F.lit("test"))
+    return wafers.select(*WAFER_KEY, "last_test_timestamp", period.alias("period_month"), split.alias("split"))
+
+
+SPLIT_BY_PERIOD_SQL = """
+WITH w AS (
+  SELECT lot_id, wafer_id, device, max(test_timestamp) AS last_test_timestamp FROM die_results GROUP BY ALL
+), m AS (
+  SELECT *, CAST(least(12, greatest(1, 1 + floor(
+    (epoch_us(last_test_timestamp) - epoch_us(TIMESTAMP '2026-02-02')) / 864000000000.0))) AS INTEGER) AS period_month
+  FROM w
+)
+SELECT *, CASE WHEN period_month <= 9 THEN 'train' WHEN period_month <= 11 THEN 'validation' ELSE 'test' END AS split
+FROM m
+"""
+
+
 def fit_forest(train: DataFrame, num_classes: int = 2, **params) -> PipelineModel:
     """A random forest classifier on ``features`` (array) and ``label``, wrapped in a pipeline."""
     settings = dict(FOREST)

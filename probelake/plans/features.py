@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from probelake.operators import control, training
 from probelake.operators import features as feat
 from probelake.sources import tables
 from probelake.sources.schemas import MANAGED_TABLES
@@ -92,6 +93,25 @@ def incremental_features(
     return read_wafer_features(spark, out)
 
 
+def append_wafer_features(spark: SparkSession, wafers: DataFrame, path: str) -> DataFrame:
+    """Append wafers to the feature table at ``path``, whose files may lack newer feature columns, and read it back.
+
+    Wafers stored before a feature existed have NULL there.
+    """
+    tables.append_wider(wafers, path, FEATURE_PARTITIONS, label="wafer rows")
+    return read_wafer_features(spark, path)
+
+
+def time_based_split(spark: SparkSession, data_dir: str, year_start: str = "2026-02-02", month_days: int = 10) -> DataFrame:
+    """Wafers split by test time: the year's first nine months train, two validate, the last tests."""
+    return training.split_by_period(wafer_table(spark, data_dir), year_start, month_days)
+
+
+def lot_yield_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly lot yield per device with control limits from all earlier lots."""
+    return control.lot_yield_trend(feat.lot_features(wafer_table(spark, data_dir)))
+
+
 def features_as_of(history: DataFrame, as_of: str) -> DataFrame:
     """The wafer table as it stood at ``as_of`` from an append-only history tagged with ``version_ts``."""
     from probelake.operators.upkeep import latest_versions

@@ -19,3 +19,8 @@ def dead_letter_messages(spark: SparkSession, data_dir: str, out_path: str | Non
     letters.write.mode("overwrite").parquet(out)
     stored = spark.read.schema(letters.schema).parquet(out)
     return stored.drop("value")
+
+
+def file_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tester file followed from the tester through the topic to its die rows."""
+    return messages.file_lineage(tables.read_table(spark, data_dir, "tester_messages"))

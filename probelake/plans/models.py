@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 import uuid
 from datetime import datetime, timezone
@@ -11,8 +10,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from probelake.operators import anomaly, quality, registry, spatial, training
+from probelake.operators import anomaly, quality, registry, serving, spatial, training
 from probelake.operators import features as feat
+from probelake.operators.saved_models import SavedModel, load_model, save_model
 from probelake.plans.features import die_table, wafer_table, write_wafer_features
 from probelake.sources import tables
 from probelake.sources.schemas import WAFER_KEY
@@ -52,19 +52,15 @@ def _fit_pass_forest(matrix: DataFrame, split: DataFrame) -> PipelineModel:
     return training.fit_forest(train)
 
 
-def pass_forest(spark: SparkSession, data_dir: str, device: str | None = None, as_of=AS_OF, days=120,
-                model_path: str | None = None) -> PipelineModel:
-    """The wafer-pass forest that scoring uses: the one saved at ``model_path``, or one fitted as the weekly retraining fits its own.
+def save_pass_forest(spark: SparkSession, data_dir: str, path: str, device: str | None = None, as_of=AS_OF, days=120) -> None:
+    """Fit the wafer-pass forest as the weekly retraining does and save it at ``path``.
 
-    A fitted one learns from the wafers of ``device`` (all devices by default) tested in the ``days`` before ``as_of``.
+    It learns from the wafers of ``device`` (all devices by default) tested in the ``days`` before ``as_of``.
     """
-    if model_path:
-        return PipelineModel.load(model_path)
     matrix = training.training_matrix(training_extract(spark, data_dir, device, as_of, days)).persist()
-    split = training.stratified_split(matrix)
-    model = _fit_pass_forest(matrix, split)
+    model = _fit_pass_forest(matrix, training.stratified_split(matrix))
     matrix.unpersist()
-    return model
+    save_model(spark, SavedModel("class", list(training.FEATURES), model), path)
 
 
 def retrain_and_promote(spark: SparkSession, data_dir: str, device=DEVICE, as_of=AS_OF,
@@ -106,11 +102,7 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, device=DEVICE, as_of
     matrix = training.training_matrix(frozen).persist()
     split = training.stratified_split(matrix).persist()
     model = _fit_pass_forest(matrix, split)
-    model_path = f"{root}/model"
-    model.write().overwrite().save(model_path)
-    spark.createDataFrame([(json.dumps(list(training.FEATURES)),)], "feature_order string").write.mode(
-        "overwrite"
-    ).json(f"{root}/model_features")
+    save_model(spark, SavedModel("class", list(training.FEATURES), model), f"{root}/model")
 
     scored = training.predict(model, matrix.join(split, list(WAFER_KEY) + ["label"]))
     metrics = {
@@ -162,9 +154,19 @@ def retrain_and_promote(spark: SparkSession, data_dir: str, device=DEVICE, as_of
     )
 
 
-def feature_importance(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Importances of the 11 features of the forest saved at ``model_path`` (by default a new one), ranked."""
-    return training.feature_importance(pass_forest(spark, data_dir, model_path=model_path), spark)
+def feature_importance(spark: SparkSession, model_path: str) -> DataFrame:
+    """Importances of the 11 features of the forest saved at ``model_path``, ranked."""
+    model = load_model(spark, model_path)
+    return training.feature_importance(model.fitted, spark, model.features)
+
+
+def score_wafer_table(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Score every wafer of the feature table with the forest saved at ``model_path``; nothing is trained."""
+    model = load_model(spark, model_path, training.FEATURES)
+    wafers = training.training_matrix(wafer_table(spark, data_dir), model.features)
+    return training.predict(model.fitted, wafers).select(
+        *WAFER_KEY, "label", "probability", (F.col("probability") > 0.5).cast("int").alias("prediction")
+    )
 
 
 def three_way_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,6 +233,23 @@ def stage_transition(spark: SparkSession, data_dir: str, out_path: str | None =
     return spark.read.schema(result.schema).parquet(out)
 
 
+def model_rollback(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Return the previous champion to Production wherever live accuracy has dropped, in a new version table.
+
+    The table that was valid before is left as it is; each model that was rolled back is logged.
+    """
+    versions = tables.read_table(spark, data_dir, "model_versions").dropDuplicates(["model_name", "version"])
+    trend = serving.accuracy_trend(tables.read_table(spark, data_dir, "served_predictions"), wafer_table(spark, data_dir))
+    result = registry.roll_back(versions, trend)
+    out = out_path or tables.fresh_location(spark, "model_versions")
+    result.write.parquet(out)
+    stored = spark.read.schema(result.schema).parquet(out)
+    changed = stored.where("changed").select("model_name").distinct()
+    for row in stored.where("stage = 'Production'").join(changed, "model_name", "left_semi").collect():
+        log.warning("%s rolled back to version %d", row["model_name"], row["version"])
+    return stored
+
+
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finished runs of depth 8 to 12 ranked by test F1 per experiment."""
     return registry.run_leaderboard(tables.read_table(spark, data_dir, "training_runs"))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.operators import features as feat
-from probelake.operators import quality, reports, spatial, upkeep
+from probelake.operators import control, quality, reports, similarity, spatial, upkeep
 from probelake.plans.features import FEATURE_PARTITIONS, die_table, wafer_table, write_wafer_features
 from probelake.sources import tables
 from probelake.sources.schemas import DIE_RESULTS
@@ -63,6 +63,11 @@ def majority_bin(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.majority_bin(die_table(spark, data_dir))
 
 
+def similar_wafers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five wafers of the same device whose failure maps are most like each wafer's own."""
+    return similarity.similar_wafers(spatial.wafer_map_vector(die_table(spark, data_dir)))
+
+
 def wafer_map_vector(spark: SparkSession, data_dir: str, grid: int = 8) -> DataFrame:
     """Coarse fail-rate map per wafer."""
     return spatial.wafer_map_vector(die_table(spark, data_dir), grid)
@@ -111,6 +116,11 @@ def dedupe_die(spark: SparkSession, data_dir: str) -> DataFrame:
     return upkeep.dedupe_die(die_table(spark, data_dir))
 
 
+def retest_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First-pass against final yield per lot."""
+    return control.retest_recovery(die_table(spark, data_dir))
+
+
 def purge_rows(
     spark: SparkSession,
     data_dir: str,

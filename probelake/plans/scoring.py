@@ -1,25 +1,25 @@
 """Scoring jobs: validation, batch scoring with the retrained forest, routing
 to Production models, and the prediction audit table.
 
-Models named in the catalog are fitted from the feature tables by output kind
-(a forest for classes, least squares for values, an isolation forest for
-scores); the wafer-pass model is the retrained forest itself. Each model is
-fitted once per job and applied to all of its vectors.
+Scoring loads saved models and never trains: the wafer-pass forest that the
+weekly retraining saves, and the models of the catalog, which
+:func:`fit_catalog_models` fits and saves ahead of time.
 """
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml import Pipeline
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.operators import anomaly, scoring, spatial, training
 from probelake.operators import features as feat
+from probelake.operators.saved_models import SavedModel, load_model, save_model
 from probelake.plans.features import die_table
-from probelake.plans.models import PASS_MODEL, pass_forest
 from probelake.sources import tables
 from probelake.sources.schemas import MANAGED_TABLES, WAFER_KEY
 
@@ -39,120 +39,89 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return _validated(spark, data_dir).select("request_id", "model_key", "n_vectors", "status")
 
 
-def _score_forest(model, rows: DataFrame) -> DataFrame:
-    scored = training.predict(model, rows)
-    return scored.withColumn("prediction", scoring.threshold_prediction(F.col("probability"))).withColumn(
-        "confidence", F.greatest(F.col("probability"), 1 - F.col("probability"))
-    )
+def ab_traffic_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split valid scoring requests 90/10 between the Production champion and the Staging challenger of their model."""
+    return scoring.split_traffic(_validated(spark, data_dir), tables.read_table(spark, data_dir, "model_versions"))
 
 
-def batch_score(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score every valid wafer-pass vector with the forest saved at ``model_path`` (by default a new one), one row per vector."""
-    model = pass_forest(spark, data_dir, model_path=model_path)
+def batch_score(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Score every valid wafer-pass vector with the forest saved at ``model_path``, one row per vector."""
+    model = load_model(spark, model_path, training.FEATURES)
     vectors = scoring.explode_vectors(_validated(spark, data_dir)).where(F.col("model_key") == PASS_KEY)
-    scored = _score_forest(model, vectors.select("request_id", "position", "features"))
+    scored = model.score(vectors.select("request_id", "position", "features"))
     return scored.select("request_id", F.col("position").cast("int"), "probability", "prediction")
 
 
-def _tables(spark: SparkSession, data_dir: str):
+def fit_catalog_models(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Fit every model that the catalog names on the feature tables and save each under its name in ``root``.
+
+    What a model learns follows from its output kind: whether a wafer or lot
+    passes, its majority bin, its yield, or how unusual it is.
+    """
     die = die_table(spark, data_dir)
     wafers = feat.wafer_features(die)
     bins = spatial.majority_bin(die).select(*WAFER_KEY, "majority_bin")
-    lots = feat.lot_features(wafers)
-    return wafers.join(bins, list(WAFER_KEY)).persist(), lots.persist()  # released once the models are fitted
-
-
-def _fit_scorer(spark, data_dir, name, kind, names, wafers, lots, model_path=None):
-    """A function from rows with a ``features`` array to rows with ``prediction`` and ``confidence``."""
-    wafer_cols = set(MANAGED_TABLES["wafer_features"][0].fieldNames())
-    on_wafers = set(names) <= wafer_cols
-    source = wafers if on_wafers else lots
-    target = "wafer_yield" if on_wafers else "lot_avg_yield"
-    data = source.select(training.feature_array(names).alias("features"), F.col(target).alias("_y"),
-                         *([F.col("majority_bin")] if on_wafers else []))
-    if kind == "class":
-        if name == PASS_MODEL:
-            model = pass_forest(spark, data_dir, model_path=model_path)
-        else:
-            train = data.select("features", (F.col("_y") > training.PASS_THRESHOLD).cast("int").alias("label"))
-            model = training.fit_forest(train, numTrees=30)
-        return lambda rows: _score_forest(model, rows)
-    if kind == "multiclass" and on_wafers:
-        classes = [r[0] for r in data.select("majority_bin").distinct().orderBy("majority_bin").collect()]
-        to_idx = F.create_map(*[x for i, b in enumerate(classes) for x in (F.lit(b), F.lit(float(i)))])
-        to_bin = F.create_map(*[x for i, b in enumerate(classes) for x in (F.lit(float(i)), F.lit(float(b)))])
-        model = training.fit_forest(
-            data.select("features", to_idx[F.col("majority_bin")].alias("label")), num_classes=max(2, len(classes)),
-            numTrees=30,
-        )
-
-        def score_multi(rows):
-            out = model.transform(rows.withColumn("fv", array_to_vector("features")))
-            return out.withColumn("confidence", F.array_max(vector_to_array("probability"))).withColumn(
-                "prediction", to_bin[F.col("prediction")]
-            ).drop("fv", "rawPrediction", "probability")
-
-        return score_multi
-    if kind == "score":
-        keyed = source.select(*[F.col(c) for c in names], F.monotonically_increasing_id().cast("string").alias("_k"))
-        forest, psi = anomaly.fit_isolation_forest(keyed, ["_k"], names, trees=100)
-
-        def score_iso(rows):
-            cols = [F.col("features")[i].alias(f"_in{i}") for i in range(len(names))]
-            staged = rows.select("request_id", "position", *cols)
-            scores = anomaly.score_isolation(
-                staged, [f"_in{i}" for i in range(len(names))], forest, psi, ["request_id", "position"],
-                "request_id string, position int, prediction double", out_col="prediction",
-            )
-            return rows.join(scores, ["request_id", "position"]).withColumn("confidence", F.lit(None).cast("double"))
-
-        return score_iso
-    regression = LinearRegression(featuresCol="fv", labelCol="_y", regParam=0.0, solver="normal").fit(
-        data.select(array_to_vector("features").alias("fv"), "_y")
-    )
+    lots = feat.lot_features(wafers).persist()
+    wafers = wafers.join(bins, list(WAFER_KEY)).persist()
+    catalog = tables.read_table(spark, data_dir, "model_catalog")
+    for entry in catalog.select("model_name", "output_kind", "feature_names").distinct().collect():
+        model = _fit_catalog_model(entry["output_kind"], list(entry["feature_names"]), wafers, lots)
+        save_model(spark, model, f"{root}/{entry['model_name']}")
+    wafers.unpersist()
+    lots.unpersist()
 
-    def score_value(rows):
-        out = regression.transform(rows.withColumn("fv", array_to_vector("features")))
-        return out.withColumn("confidence", F.lit(None).cast("double")).drop("fv")
 
-    return score_value
+def _fit_catalog_model(kind: str, names: list[str], wafers: DataFrame, lots: DataFrame) -> SavedModel:
+    on_wafers = set(names) <= set(MANAGED_TABLES["wafer_features"][0].fieldNames())
+    source, target = (wafers, "wafer_yield") if on_wafers else (lots, "lot_avg_yield")
+    features = training.feature_array(names).alias("features")
+    if kind == "score":
+        keyed = source.select(*names, F.monotonically_increasing_id().cast("string").alias("_k"))
+        trees, sample_size = anomaly.fit_isolation_forest(keyed, ["_k"], names, trees=100)
+        return SavedModel(kind, names, trees, sample_size=sample_size)
+    if kind == "class":
+        train = source.select(features, (F.col(target) > training.PASS_THRESHOLD).cast("int").alias("label"))
+        return SavedModel(kind, names, training.fit_forest(train, numTrees=30))
+    if kind == "multiclass" and on_wafers:
+        classes = [r[0] for r in source.select("majority_bin").distinct().orderBy("majority_bin").collect()]
+        index = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("majority_bin")) - 1
+        forest = training.fit_forest(source.select(features, index.alias("label")), num_classes=max(2, len(classes)), numTrees=30)
+        return SavedModel(kind, names, forest, classes=classes)
+    regression = LinearRegression(featuresCol="fv", labelCol="_y", regParam=0.0, solver="normal")
+    data = source.select(array_to_vector(features).alias("fv"), F.col(target).alias("_y"))
+    return SavedModel("value", names, Pipeline(stages=[regression]).fit(data))
 
 
 ROUTED_COLUMNS = ["request_id", "position", "model_key", "model_name", "model_version", "output_kind",
                   "feature_names", "metadata", "features"]
 
 
-def build_router(spark: SparkSession, data_dir: str, model_path: str | None = None):
-    """Fit every catalog model once; return a function scoring exploded request vectors.
-
-    The wafer-pass forest is loaded from ``model_path`` if that is given.
+def load_router(spark: SparkSession, data_dir: str, models_root: str):
+    """Load every catalog model saved under ``models_root`` once; return a function scoring exploded request vectors.
 
     The returned function takes rows of :func:`probelake.operators.scoring.explode_vectors`
     and gives one row per vector with the routed model version, a status and the prediction.
     """
     catalog = tables.read_table(spark, data_dir, "model_catalog")
     production = scoring.production_versions(tables.read_table(spark, data_dir, "model_versions"))
-    wafers, lots = _tables(spark, data_dir)
-    scorers = {}
-    for entry in catalog.select("model_name", "output_kind", "feature_names").distinct().collect():
-        scorers[entry["model_name"]] = _fit_scorer(
-            spark, data_dir, entry["model_name"], entry["output_kind"], list(entry["feature_names"]), wafers, lots,
-            model_path,
-        )
-    wafers.unpersist()
-    lots.unpersist()
+    named = catalog.select("model_name", "feature_names").distinct().collect()
+    models = {r["model_name"]: load_model(spark, f"{models_root}/{r['model_name']}", r["feature_names"]) for r in named}
 
     def route(vectors: DataFrame, with_confidence: bool = False) -> DataFrame:
-        routed = vectors.join(production, "model_name", "left")
+        # Stored once, so that the requests are not read and checked again for every model.
+        path = tables.fresh_location(spark, "routed_vectors")
+        joined = vectors.join(production, "model_name", "left").select(*ROUTED_COLUMNS)
+        joined.write.parquet(path)
+        routed = spark.read.schema(joined.schema).parquet(path)
         parts = [
             routed.where(F.col("model_version").isNull()).select(
                 *ROUTED_COLUMNS, F.lit("no_production_model").alias("status"),
                 F.lit(None).cast("double").alias("prediction"), F.lit(None).cast("double").alias("confidence"),
             )
         ]
-        for name, scorer in scorers.items():
+        for name, model in models.items():
             rows = routed.where((F.col("model_name") == name) & F.col("model_version").isNotNull())
-            scored = scorer(rows.select(*ROUTED_COLUMNS))
+            scored = model.score(rows)
             parts.append(
                 scored.select(*ROUTED_COLUMNS, F.lit("scored").alias("status"),
                               F.col("prediction").cast("double"), "confidence")
@@ -169,18 +138,16 @@ def build_router(spark: SparkSession, data_dir: str, model_path: str | None = No
     return route
 
 
-def route_and_score(spark: SparkSession, data_dir: str, with_confidence: bool = False,
-                    model_path: str | None = None) -> DataFrame:
-    """Score each valid vector with the Production version of the model its key names."""
-    route = build_router(spark, data_dir, model_path)
-    vectors = scoring.explode_vectors(_validated(spark, data_dir))
-    return route(vectors, with_confidence)
+def route_and_score(spark: SparkSession, data_dir: str, models_root: str, with_confidence: bool = False) -> DataFrame:
+    """Score each valid vector with the Production version of the model its key names, as saved under ``models_root``."""
+    route = load_router(spark, data_dir, models_root)
+    return route(scoring.explode_vectors(_validated(spark, data_dir)), with_confidence)
 
 
-def prediction_log_append(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def prediction_log_append(spark: SparkSession, data_dir: str, models_root: str, out_path: str | None = None) -> DataFrame:
     """Append every scored vector to the partitioned prediction audit table and read the table back."""
     out = out_path or tables.fresh_location(spark, "model_predictions")
-    rows = scoring.prediction_log_rows(route_and_score(spark, data_dir, with_confidence=True))
+    rows = scoring.prediction_log_rows(route_and_score(spark, data_dir, models_root, with_confidence=True))
     from probelake.functions.timeparts import date_parts
 
     staged = rows.withColumns(date_parts("prediction_timestamp"))

@@ -103,12 +103,13 @@ def failure_reason() -> Column:
     )
 
 
-def _bound(sorted_tests: str, key: Column, strict: bool, steps: int = 25) -> Column:
+def _bound(sorted_tests: str, key: Column, strict: bool) -> Column:
     """Binary search in the tests sorted by position: how many have a position below
     ``key`` (``strict``) or at or below it."""
     op = "<" if strict else "<="
+    steps = F.length(F.bin(F.size(sorted_tests)))  # each step halves what is left
     return F.aggregate(
-        F.sequence(F.lit(1), F.lit(steps)),
+        F.sequence(F.lit(1), steps),
         F.struct(F.lit(0).alias("lo"), F.size(sorted_tests).alias("hi")),
         lambda acc, _: F.when(acc["lo"] >= acc["hi"], acc).otherwise(
             F.when(
@@ -219,6 +220,54 @@ def dead_letters(messages: DataFrame, keep_value: bool = False) -> DataFrame:
     return docs.select(*cols)
 
 
+def file_lineage(messages: DataFrame) -> DataFrame:
+    """One row per tester file: when it was tested and delivered, whether it loaded, and whether all its die did.
+
+    Documents are read where the messages lie; only their few declared facts are
+    shuffled. A redelivery (equal key and value) counts as a delivery, but its die
+    count once.
+    """
+    docs = with_document(messages)
+    loads = failure_reason().isNull()
+    facts = docs.select(
+        F.coalesce(message_key_text(), F.col("_doc.file")).alias("file_name"),
+        "key",
+        F.sha2("value", 256).alias("_hash"),
+        "timestamp",
+        loads.alias("_loads"),
+        F.when(loads, F.try_to_timestamp(F.col("_doc.header.start_ts"))).alias("_tested"),
+        F.when(loads, F.col("_doc.header.n_parts")).cast("long").alias("_declared"),
+        F.when(loads, F.greatest(F.size(F.coalesce("_doc.parts", F.array())), F.lit(0))).cast("long").alias("_rows"),
+    ).where("file_name is not null")
+    distinct = facts.groupBy("file_name", "key", "_hash").agg(
+        F.count(F.lit(1)).alias("_deliveries"),
+        F.min("timestamp").alias("_first"),
+        F.max("timestamp").alias("_last"),
+        *[F.max(c).alias(c) for c in ("_loads", "_tested", "_declared", "_rows")],
+    )
+    files = distinct.groupBy("file_name").agg(
+        F.sum("_deliveries").alias("deliveries"),
+        F.min("_first").alias("first_received"),
+        F.max("_last").alias("last_received"),
+        F.max("_loads").alias("_loaded"),
+        F.min("_tested").alias("tested_at"),
+        # One missing declaration leaves the total unknown.
+        F.when(F.count_if(F.col("_loads") & F.col("_declared").isNull()) == 0, F.sum("_declared")).alias("declared_die"),
+        F.sum("_rows").alias("loaded_die"),
+    )
+    return files.select(
+        "file_name",
+        "deliveries",
+        "first_received",
+        "last_received",
+        F.when(F.col("_loaded"), F.lit("loaded")).otherwise(F.lit("dead_letter")).alias("status"),
+        "tested_at",
+        "declared_die",
+        "loaded_die",
+        F.coalesce(F.col("declared_die") == F.col("loaded_die"), F.lit(False)).alias("complete"),
+    )
+
+
 DEAD_LETTER_SQL = """
 WITH m AS (
   SELECT *, CASE WHEN value IS NULL THEN NULL ELSE try(decode(value)) END AS txt FROM tester_messages

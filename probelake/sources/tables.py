@@ -51,14 +51,6 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _stored_files(spark: SparkSession, path: str, fmt: str) -> set[str]:
-    """Data files currently under ``path`` (empty if nothing is there)."""
-    try:
-        return set(spark.read.format(fmt).load(path).inputFiles())
-    except Exception:
-        return set()
-
-
 def write_partitioned(
     df: DataFrame,
     path: str,
@@ -71,25 +63,43 @@ def write_partitioned(
 
     The rebalance hint clusters rows by the partition columns, so each task
     writes few files, while adaptive execution still splits a partition value
-    that holds a large share of the rows over several tasks. The row count is
-    read from the footers of just the files this write added, not from a second
-    pass over the data or over the rest of the table.
+    that holds a large share of the rows over several tasks. Rows are counted from
+    the footers of the new files alone: rows to append are written to a folder of
+    their own first and copied from there, so the table itself is never listed.
     """
     spark = df.sparkSession
-    before = _stored_files(spark, path, fmt) if mode == "append" else set()
-    (
-        df.hint("rebalance", *partition_cols)
-        .write.mode(mode)
-        .format(fmt)
-        .partitionBy(*partition_cols)
-        .save(path)
-    )
-    added = sorted(_stored_files(spark, path, fmt) - before)
-    rows = spark.read.format(fmt).load(added).count() if added else 0
+
+    def write(rows: DataFrame, to: str, how: str) -> None:
+        rows.hint("rebalance", *partition_cols).write.mode(how).format(fmt).partitionBy(*partition_cols).save(to)
+
+    if mode == "append":
+        new = fresh_location(spark, "to_append")
+        df.write.format(fmt).save(new)
+        added = spark.read.format(fmt).schema(df.schema).load(new)
+        write(added, path, mode)
+    else:
+        write(df, path, mode)
+        added = spark.read.format(fmt).schema(df.schema).load(path)
+    rows = added.count()
     log.info("wrote %d %s to %s", rows, label, path)
     return rows
 
 
+def append_wider(df: DataFrame, path: str, partition_cols, label: str = "rows") -> int:
+    """Append rows to a stored Parquet table that lacks some of their columns, or has some that they lack.
+
+    Files already stored stay as they are, and columns are matched by name, so
+    readers of the older columns notice nothing. A column that both sides have must
+    keep its type; otherwise nothing is written.
+    """
+    stored = {f.name: f.dataType for f in read_merged(df.sparkSession, path).schema.fields}
+    # Partition columns live in folder names, which carry no types.
+    changed = [f.name for f in df.schema.fields if f.name not in partition_cols and stored.get(f.name, f.dataType) != f.dataType]
+    if changed:
+        raise ValueError(f"these columns of {path} have other types than the rows to append: {', '.join(changed)}")
+    return write_partitioned(df, path, partition_cols, label=label)
+
+
 def union_wider(table: DataFrame, wider: DataFrame) -> DataFrame:
     """Rows of both frames over the union of their columns; a column missing on one side is NULL there."""
     return table.unionByName(wider, allowMissingColumns=True)

@@ -55,19 +55,17 @@ def settle_hours(emitted: DataFrame, log: DataFrame) -> DataFrame:
     return emitted.join(settled, "window_start", "left_semi").unionByName(serving_ops.prediction_counts(rest))
 
 
-def score_request_stream(spark: SparkSession, data_dir: str, root: str | None = None,
-                         model_path: str | None = None) -> DataFrame:
+def score_request_stream(spark: SparkSession, data_dir: str, models_root: str, root: str | None = None) -> DataFrame:
     """Validate, route and score requests as they stream in; return every stored result row.
 
-    Models are fitted once before the stream starts; the wafer-pass forest is
-    loaded from ``model_path`` if that is given. Each micro-batch is
+    The models saved under ``models_root`` are loaded once before the stream starts. Each micro-batch is
     written to its own folder named by batch id, replacing it if the batch is
     replayed after a failure, so a restart neither loses nor repeats rows.
     """
-    from probelake.plans.scoring import build_router
+    from probelake.plans.scoring import load_router
 
     root = root or tables.fresh_location(spark, "score_stream")
-    route = build_router(spark, data_dir, model_path)
+    route = load_router(spark, data_dir, models_root)
     catalog = tables.read_table(spark, data_dir, "model_catalog")
     out = f"{root}/results"
 

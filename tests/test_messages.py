@@ -5,7 +5,7 @@ import pytest
 
 from row_checks import assert_same_rows
 from probelake.plans import ingest as jobs
-from probelake.sources import messages
+from probelake.sources import messages, tables
 
 
 def _python_decode(data_dir):
@@ -91,3 +91,42 @@ def test_landed_files_keep_their_names(spark, tmp_path):
         (tmp_path / "landing" / name).write_text("no document")
     found = tester_file_ingest(spark, str(tmp_path / "landing"), str(tmp_path / "out")).collect()
     assert {r.file_name for r in found} == names and not any(r.decodes for r in found)
+
+
+def test_file_lineage(spark):
+    import json
+    from datetime import datetime
+
+    def value(parts, **header):
+        base = {"lot_id": "L", "wafer_id": "1", "device": "D", "start_ts": "2026-03-01T10:00:00Z", "n_parts": 2}
+        document = {"file": "inside", "header": {**base, **header}, "parts": [{"x": i, "y": 0, "td": 1} for i in range(parts)], "tests": []}
+        return json.dumps(document).encode()
+
+    # Made-up messages: a redelivery, a short file, no declaration, junk beside a good delivery, junk alone, no name at all.
+    rows = [
+        (b"a", value(2), 1), (b"a", value(2), 5), (b"b", value(1), 2), (b"c", value(2, n_parts=None, start_ts="soon"), 3),
+        (None, value(2), 4), (b"d", b"{", 1), (b"d", value(2), 2), (b"e", b"", 7), (None, b"junk", 1), (b"f", None, 1),
+    ]
+    messages_ = spark.createDataFrame(
+        [(k, v, "t", 0, i, datetime(2026, 3, 2, hour)) for i, (k, v, hour) in enumerate(rows)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    got = {r.file_name: r for r in messages.file_lineage(messages_).collect()}
+    facts = {n: (r.deliveries, r.status, r.declared_die, r.loaded_die, r.complete) for n, r in got.items()}
+    assert facts == {
+        "a": (2, "loaded", 2, 2, True),
+        "b": (1, "loaded", 2, 1, False),
+        "c": (1, "loaded", None, 2, False),
+        "inside": (1, "loaded", 2, 2, True),
+        "d": (2, "loaded", 2, 2, True),
+        "e": (1, "dead_letter", None, None, False),
+        "f": (1, "dead_letter", None, None, False),
+    }
+    assert got["a"].first_received.hour == 1 and got["a"].last_received.hour == 5
+    assert got["c"].tested_at is None and got["a"].tested_at is not None
+
+
+def test_loaded_die_are_those_of_assembly(spark, data_dir):
+    topic = tables.read_table(spark, data_dir, "tester_messages")
+    lineage = {r.file_name: r.loaded_die for r in messages.file_lineage(topic).where("status = 'loaded'").collect()}
+    assert lineage == {r.stdf_filename: r["count"] for r in messages.assemble_die(topic).groupBy("stdf_filename").count().collect()}

@@ -14,18 +14,25 @@ def larger_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
 
 
+@pytest.fixture(scope="module")
+def forest(spark, larger_dir, tmp_path_factory):
+    path = str(tmp_path_factory.mktemp("models") / "forest")
+    models.save_pass_forest(spark, larger_dir, path)
+    return path
+
+
 def test_retrained_forest_is_accurate(spark, larger_dir):
     row = models.retrain_and_promote(spark, larger_dir).first()
     assert row.decision != "GATE_FAILED" and row.test_accuracy >= 0.95
 
 
-def test_batch_scores_follow_the_first_feature(spark, larger_dir):
+def test_batch_scores_follow_the_first_feature(spark, larger_dir, forest):
     """Predictions agree with ``first element > 0.85`` except between the training yields around 0.85.
 
     The forest can only place its threshold between the closest failing and
     passing wafers it was trained on; every disagreement must fall in that gap.
     """
-    scored = scoring.batch_score(spark, larger_dir)
+    scored = scoring.batch_score(spark, larger_dir, forest)
     validated = scoring._validated(spark, larger_dir)
     from probelake.operators.scoring import explode_vectors
 
@@ -49,6 +56,6 @@ def test_bin_classifier_beats_majority(spark, larger_dir):
     assert accuracy >= max(counts.values()) / len(rows) - 0.02
 
 
-def test_feature_importance_ranks_the_label_feature_first(spark, larger_dir):
-    top = models.feature_importance(spark, larger_dir).orderBy("rank").first()
+def test_feature_importance_ranks_the_label_feature_first(spark, forest):
+    top = models.feature_importance(spark, forest).orderBy("rank").first()
     assert top.feature == "wafer_yield" and top["rank"] == 1

@@ -71,8 +71,9 @@ def test_retrain_runs(spark):
     assert row["decision"] in {"GATE_FAILED", "PROMOTED", "PROMOTED_FIRST", "PROMOTED_NO_CHAMPION", "CHAMPION_RETAINED", "VERSION_NOT_FOUND"}
 
 
-def test_feature_importance_ranks(spark, data_dir):
-    imp = jobs.feature_importance(spark, data_dir).collect()
+def test_feature_importance_ranks(spark, data_dir, tmp_path):
+    jobs.save_pass_forest(spark, data_dir, str(tmp_path / "forest"))
+    imp = jobs.feature_importance(spark, str(tmp_path / "forest")).collect()
     assert len(imp) == 11 and abs(sum(r.importance for r in imp) - 1) < 1e-9
     assert sorted(r["rank"] for r in imp) == list(range(1, 12))
 
@@ -120,3 +121,23 @@ def test_union_wider_keeps_both_column_sets(spark):
     wide = spark.createDataFrame([("M", 0.8, 3)], "lot_id string, wafer_yield double, extra int")
     rows = {r.lot_id: r.asDict() for r in union_wider(narrow, wide).collect()}
     assert rows["L"]["extra"] is None and rows["M"]["extra"] == 3
+
+
+def test_the_previous_champion_returns(spark):
+    from datetime import date
+
+    # Made-up models: A drops and has a former champion, B recovered, C drops without one, D has two Production versions.
+    versions = spark.createDataFrame(
+        [("A", 1, "Archived"), ("A", 2, "None"), ("A", 3, "Production"), ("A", 4, "Archived"), ("B", 1, "Archived"), ("B", 2, "Production"),
+         ("C", 1, "None"), ("C", 2, "Production"), ("D", 1, "Archived"), ("D", 2, "Production"), ("D", 3, "Production"), ("E", 1, "Production")],
+        "model_name string, version int, stage string",
+    ).withColumn("run_id", F.lit("r"))
+    trend = spark.createDataFrame(
+        [(m, date(2026, 3, day), action) for m, day, action in
+         [("A", 2, "none"), ("A", 9, "rollback"), ("B", 2, "rollback"), ("B", 9, "none"), ("C", 9, "rollback"), ("D", 9, "rollback")]],
+        "model_name string, week_start date, action string",
+    )
+    rows = registry.roll_back(versions, trend).collect()
+    assert len(rows) == 12
+    assert {(r.model_name, r.version) for r in rows if r.stage == "Production"} == {("A", 1), ("B", 2), ("C", 2), ("D", 2), ("E", 1)}
+    assert {(r.model_name, r.version) for r in rows if r.changed} == {("A", 1), ("A", 3), ("D", 3)}

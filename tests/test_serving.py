@@ -3,10 +3,13 @@ import os
 import pytest
 
 from row_checks import assert_same_rows, duckdb_rows
-from probelake.operators import alerting, serving, training
+from probelake.operators import alerting, anomaly, scoring, serving, training
+from probelake.operators.saved_models import SavedModel, load_model, save_model
+from probelake.plans import features as feature_jobs
 from probelake.plans import models as model_jobs
 from probelake.plans import scoring as scoring_jobs
 from probelake.plans import serving as jobs
+from probelake.sources import tables
 
 CASES = [
     (jobs.prediction_counts, serving.PREDICTION_COUNTS_SQL),
@@ -78,13 +81,62 @@ def test_latency_alert_sees_a_breach_across_two_windows(spark):
     assert found.state == "firing" and found.firing_at == found.started_at + timedelta(minutes=5)
 
 
-def test_scoring_uses_a_saved_forest(spark, tiny_dir, tmp_path, monkeypatch):
-    # Made-up training rows: the first feature alone decides the label.
-    rows = [([i / 40.0] + [0.0] * 10, int(i > 20)) for i in range(40)]
-    model = training.fit_forest(spark.createDataFrame(rows, "features array<double>, label int"), numTrees=5)
-    path = str(tmp_path / "model")
-    model.save(path)
-    monkeypatch.setattr(training, "fit_forest", lambda *a, **k: pytest.fail("a model was trained"))
-    scored = scoring_jobs.batch_score(spark, tiny_dir, model_path=path).collect()
+def test_scoring_never_trains(spark, tiny_dir, tmp_path, monkeypatch):
+    root = str(tmp_path / "models")
+    scoring_jobs.fit_catalog_models(spark, tiny_dir, root)
+    path = str(tmp_path / "forest")
+    model_jobs.save_pass_forest(spark, tiny_dir, path)
+    for part in ("fit_forest", "LinearRegression"):
+        monkeypatch.setattr(training, part, lambda *a, **k: pytest.fail("a model was trained"))
+    monkeypatch.setattr(scoring_jobs, "LinearRegression", lambda *a, **k: pytest.fail("a model was trained"))
+    monkeypatch.setattr(anomaly, "fit_isolation_forest", lambda *a, **k: pytest.fail("a model was trained"))
+
+    scored = scoring_jobs.batch_score(spark, tiny_dir, path).collect()
     assert scored and all(r.prediction == (r.probability > 0.5) for r in scored)
-    assert model_jobs.feature_importance(spark, tiny_dir, model_path=path).count() == 11
+    assert model_jobs.feature_importance(spark, path).count() == 11
+    wafers = model_jobs.score_wafer_table(spark, tiny_dir, path).collect()
+    assert len(wafers) == feature_jobs.wafer_table(spark, tiny_dir).count()
+
+    valid = scoring_jobs.validate_requests(spark, tiny_dir).where("status = 'ok'")
+    routed = scoring_jobs.route_and_score(spark, tiny_dir, root).collect()
+    assert len(routed) == valid.selectExpr("sum(n_vectors)").first()[0]
+    kinds = {r.model_name: r.output_kind for r in tables.read_table(spark, tiny_dir, "model_catalog").collect()}
+    for r in routed:
+        assert (r.prediction is None) == (r.status == "no_production_model") == (r.model_version is None)
+        if r.status == "scored" and kinds[r.model_name] == "class":
+            assert r.prediction in (0.0, 1.0)
+    # A wafer's own pass features score the same in a request as in the wafer table.
+    log = scoring_jobs.prediction_log_append(spark, tiny_dir, root).collect()
+    assert len(log) == sum(r.status == "scored" for r in routed) == len({r.prediction_id for r in log})
+    by_request = {(r.request_id, r.position): r.prediction for r in routed}
+    assert all(by_request[r.request_id, r.position] == r.prediction for r in log)
+
+
+def test_a_missing_or_unfitting_model_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no saved model"):
+        load_model(spark, str(tmp_path / "nowhere"))
+    # Made-up training rows.
+    rows = spark.createDataFrame([([float(i)], i % 2) for i in range(8)], "features array<double>, label int")
+    path = str(tmp_path / "small")
+    save_model(spark, SavedModel("class", ["a"], training.fit_forest(rows, numTrees=2)), path)
+    assert load_model(spark, path, ["a"]).features == ["a"]
+    with pytest.raises(ValueError, match="takes the features"):
+        load_model(spark, path, ["b"])
+
+
+def test_traffic_is_split_by_request_alone(spark):
+    # Made-up requests for a model with both versions and for one without a challenger.
+    requests = spark.range(4000).selectExpr("concat('r', id) request_id", "if(id % 4 = 0, 'b', 'a') model_key", "if(id % 4 = 0, 'B', 'A') model_name", "if(id % 10 = 9, 'wrong_length', 'ok') status")
+    versions = spark.createDataFrame(
+        [("A", 1, "Production"), ("A", 2, "Production"), ("A", 3, "Staging"), ("A", 4, "None"), ("B", 1, "Staging")],
+        "model_name string, version int, stage string",
+    )
+    split = {r.request_id: r for r in scoring.split_traffic(requests, versions).collect()}
+    assert len(split) == 3600
+    ours = [r for r in split.values() if r.model_name == "A"]
+    challengers = sum(r.arm == "challenger" for r in ours)
+    assert abs(challengers - 0.1 * len(ours)) <= 4 * (0.09 * len(ours)) ** 0.5 + 1
+    assert all(r.model_version == (3 if r.arm == "challenger" else 2) for r in ours)
+    assert all((r.arm, r.model_version) == ("champion", None) for r in split.values() if r.model_name == "B")
+    fewer = scoring.split_traffic(requests.where("request_id like '%7%'").repartition(7), versions).collect()
+    assert fewer and all(split[r.request_id] == r for r in fewer)

@@ -45,7 +45,9 @@ def test_stream_prediction_counts_equal_batch(spark, data_dir):
 
 
 def test_score_stream_covers_every_request(spark, data_dir):
-    out = serving_streams.score_request_stream(spark, data_dir)
+    models = tables.fresh_location(spark, "test_models")
+    scoring_jobs.fit_catalog_models(spark, data_dir, models)
+    out = serving_streams.score_request_stream(spark, data_dir, models)
     valid = scoring_jobs.validate_requests(spark, data_dir)
     expected = valid.select(F.sum(F.when(F.col("status") == "ok", F.col("n_vectors")).otherwise(1))).first()[0]
     assert out.count() == expected

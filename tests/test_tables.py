@@ -25,3 +25,19 @@ def test_created_tables_are_empty_with_partitions(spark, tiny_dir):
     for r in rows.values():
         table = spark.table(r.catalog_name)
         assert table.count() == 0 and len(table.columns) == r.n_columns
+
+
+def test_rows_with_new_columns_join_a_stored_table(spark, tmp_path):
+    import pytest
+
+    # Made-up rows: the later ones have one column more and one less, in another order.
+    path = str(tmp_path / "merged")
+    tables.write_partitioned(spark.createDataFrame([("a", 1, 0.5)], "device string, n int, old double"), path, ["device"], mode="overwrite")
+    later = spark.createDataFrame([("x", 2, "b"), ("y", 3, "a")], "new string, n int, device string")
+    assert tables.append_wider(later, path, ["device"]) == 2
+    rows = {r.n: r for r in tables.read_merged(spark, path).collect()}
+    assert [(r.device, r.old, r.new) for _, r in sorted(rows.items())] == [("a", 0.5, None), ("b", None, "x"), ("a", None, "y")]
+    assert spark.read.schema("n int, old double, device string").parquet(path).count() == 3
+    with pytest.raises(ValueError, match="other types"):
+        tables.append_wider(spark.createDataFrame([("a", "one")], "device string, n string"), path, ["device"])
+    assert tables.read_merged(spark, path).count() == 3
