@@ -27,6 +27,8 @@ GAUGE_RULES = (
     ("MonthlyCostHigh", "cost_usd_monthly", None, ">", 100.0, 3600, "critical"),
 )
 EVAL_STEP = 30
+#: A series without a sample for this many seconds is silent: no rule holds for it.
+LOOKBACK = 300
 
 
 def _compare(col, op, threshold):
@@ -55,7 +57,7 @@ def alert_evaluation(samples: DataFrame, log: DataFrame) -> DataFrame:
     gauges = distinct.where(
         F.col("metric").isin(sorted({r[1] for r in GAUGE_RULES}))
     ).select("series", "ts", "value", "metric", F.col("labels")["job"].alias("job"))
-    grid = series.as_of_grid(gauges, EVAL_STEP, 300, keep=["metric", "job"])
+    grid = series.as_of_grid(gauges, EVAL_STEP, LOOKBACK, keep=["metric", "job"])
     for rule, metric, job, op, threshold, hold, severity in GAUGE_RULES:
         sel = F.col("metric") == metric
         if job is not None:

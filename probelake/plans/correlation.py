@@ -14,6 +14,11 @@ def test_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation.test_correlations(die_table(spark, data_dir))
 
 
+def test_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Communities of tests that vary together on each device."""
+    return correlation.test_communities(die_table(spark, data_dir))
+
+
 def test_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of strongly correlated tests."""
     return correlation.test_clusters(correlation.test_correlations(die_table(spark, data_dir)))

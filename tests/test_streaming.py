@@ -1,6 +1,8 @@
+from datetime import datetime, timedelta
+
 from pyspark.sql import functions as F
 
-from probelake.operators import serving
+from probelake.operators import alerting, serving
 from probelake.plans import scoring as scoring_jobs
 from probelake.sources import messages, tables
 from probelake.streaming import alerts, die as die_streams, ingest
@@ -54,9 +56,46 @@ def test_score_stream_covers_every_request(spark, data_dir):
     assert out.groupBy("request_id", "position").count().where("count > 1").count() == 0
 
 
-def test_alert_transitions_run(spark, data_dir):
-    out = alerts.stream_alert_state(spark, data_dir).collect()
-    assert all(r.from_state != r.to_state for r in out)
+def _batch_transitions(spark, samples, until):
+    """What the episodes of the batch rules say should have changed up to a time."""
+    log = spark.createDataFrame([], tables.schemas.SERVED_PREDICTIONS)
+    rules = [r[0] for r in alerts.GAUGE_RULES]
+    expected = []
+    for e in alerting.alert_evaluation(samples, log).where(F.col("rule").isin(rules)).collect():
+        end = e.ended_at + timedelta(seconds=alerting.EVAL_STEP)
+        steps = [(e.started_at, "inactive", "pending"), (end, e.state, "inactive")]
+        if e.firing_at:
+            steps.insert(1, (e.firing_at, "pending", "firing"))
+        expected += [(e.rule, e.subject, *s) for s in steps if s[0] <= until]
+    return sorted(expected)
+
+
+def test_alert_transitions_are_those_of_the_batch_rules(spark, data_dir):
+    samples = tables.read_table(spark, data_dir, "metric_samples")
+    until = samples.agg(F.max("ts")).first()[0] - timedelta(minutes=10)
+    cols = ["rule", "series", "ts", "from_state", "to_state"]
+    found = _rows(alerts.stream_alert_state(spark, data_dir), cols)
+    assert found and found == _batch_transitions(spark, samples, until)
+
+
+def test_alerts_of_late_files_and_silent_series(spark):
+    # Made-up samples: one service goes down and falls silent, one recovers; half-hour files come in pairs, the later one first.
+    start = datetime(2026, 1, 1)
+    rows = []
+    for minute in range(0, 240):
+        ts = start + timedelta(minutes=minute, seconds=7)
+        rows.append(("service_up", {"job": "broker", "instance": "b"}, ts, 0.0 if 50 <= minute < 75 or minute == 100 else 1.0))
+        if minute < 65:
+            rows.append(("service_up", {"job": "database", "instance": "d"}, ts, 0.0 if minute >= 28 else 1.0))
+    samples = spark.createDataFrame(rows, tables.schemas.METRIC_SAMPLES)
+    folder = tables.fresh_location(spark, "test_alerts")
+    for half_hour in (1, 0, 3, 2, 5, 4, 7, 6):
+        since = start + timedelta(minutes=30 * half_hour)
+        part = samples.where((F.col("ts") >= since) & (F.col("ts") < since + timedelta(minutes=30)))
+        part.coalesce(1).write.mode("append").parquet(tables.table_path(folder, "metric_samples"))
+    found = _rows(alerts.stream_alert_state(spark, folder, delay="1 hour"), ["rule", "series", "ts", "from_state", "to_state"])
+    assert found == _batch_transitions(spark, samples, rows[-1][2] - timedelta(hours=1))
+    assert [r[4] for r in found if r[0] == "DatabaseDown"] == ["pending", "firing", "inactive"]
 
 
 def test_stream_ingest_with_bounded_redelivery_state(spark, data_dir):
