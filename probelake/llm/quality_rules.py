@@ -53,27 +53,32 @@ def repeated_window_words(words: Column) -> Column:
     """How many words stand in a three-word window that occurs at least twice in ``words``.
 
     Windows are hashed; the low bits of a hash give way to the window's position,
-    so that one sort brings equal windows together with their positions.
+    so that one sort brings equal windows together with their positions. The whole
+    hashes are then compared, so that long texts have no more false repeats than short ones.
     """
 
     def count(hashes: Column) -> Column:
         n = F.size(hashes)
         low = F.pow(F.lit(2.0), F.ceil(F.log2(n + F.lit(2)))).cast("long") - 1
         pairs = F.zip_with(hashes, F.slice(hashes, 2, _ALL), lambda a, b: F.xxhash64(a, b))
-        windows = F.slice(F.zip_with(pairs, F.slice(hashes, 3, _ALL), lambda a, b: F.xxhash64(a, b)), F.lit(1), F.greatest(n - 2, F.lit(0)))
+        all_windows = F.slice(F.zip_with(pairs, F.slice(hashes, 3, _ALL), lambda a, b: F.xxhash64(a, b)), F.lit(1), F.greatest(n - 2, F.lit(0)))
 
-        def repeated(low: Column) -> Column:
+        def repeated(windows: Column, low: Column) -> Column:
             high = F.bitwise_not(low)
             marked = F.transform(windows, lambda h, i: h.bitwiseAND(high).bitwiseOR(i.cast("long")))
-            return let(F.sort_array(marked), lambda codes: covered(codes, low, high))
+            return let(F.sort_array(marked), lambda codes: covered(windows, codes, low, high))
 
-        return let(low, repeated)
+        return let(all_windows, lambda windows: let(low, lambda low: repeated(windows, low)))
+
+    def covered(windows: Column, codes: Column, low: Column, high: Column) -> Column:
+        def twins_at(a: Column, b: Column) -> Column:
+            same = F.get(windows, a.cast("int")) == F.get(windows, b.cast("int"))
+            return F.when(same, F.array(a, b))
 
-    def covered(codes: Column, low: Column, high: Column) -> Column:
         twins = F.zip_with(
             codes,
             F.slice(codes, 2, _ALL),
-            lambda a, b: F.when(a.bitwiseAND(high) == b.bitwiseAND(high), F.array(a.bitwiseAND(low), b.bitwiseAND(low))),
+            lambda a, b: F.when(a.bitwiseAND(high) == b.bitwiseAND(high), twins_at(a.bitwiseAND(low), b.bitwiseAND(low))),
         )
         starts = F.sort_array(F.array_distinct(F.flatten(F.filter(twins, lambda t: t.isNotNull()))))
 

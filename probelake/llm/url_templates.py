@@ -10,13 +10,13 @@ more labels it has. Templates with a high share are blocked.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.llm.storage import stored
 
-#: Segments that a template tells apart; all further ones are its last segment.
-DEPTH = 6
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -47,23 +47,36 @@ def templates(pages: DataFrame, variety: float = 0.5, least: int = 20) -> DataFr
 
     Runs of digits become ``#``. Then, level by level, the children of a branch
     become ``*`` if there are ``least`` or more and at least ``variety`` times as
-    many as the branch has distinct paths.
+    many as the branch has distinct paths. That goes on as deep as ``least`` paths
+    share a branch.
     """
     segments = F.split(F.regexp_replace("path", r"\d+", "#"), "/")
-    cut = F.when(F.size(segments) > DEPTH + 1, F.concat(F.slice(segments, 1, DEPTH), F.array(F.lit("**")))).otherwise(segments)
-    shaped = pages.withColumn("template", cut)
-    shapes = stored(shaped.groupBy("host", "template").agg(F.count_distinct("path").alias("paths")).withColumn("general", F.col("template")), "url-shapes")
-    for level in range(1, DEPTH + 1):
-        parent = F.slice("general", 1, level)
-        children = shapes.where(F.size("general") > level).groupBy("host", parent.alias("parent")).agg(
+    shaped = pages.withColumn("template", segments)
+    paths = shaped.groupBy("host", "template").agg(F.count_distinct("path").alias("paths"))
+    growing, finished, level = paths.withColumn("general", F.col("template")), [], 0
+    while True:
+        level += 1
+        parent, deeper = F.slice("general", 1, level), F.size("general") > level
+        children = growing.where(deeper).groupBy("host", parent.alias("parent")).agg(
             F.count_distinct(F.get("general", F.lit(level))).alias("children"), F.sum("paths").alias("under")
         )
-        varied = children.where((F.col("children") >= least) & (F.col("children") >= variety * F.col("under"))).select("host", "parent", F.lit(True).alias("varied"))
-        replaced = F.concat(parent, F.array(F.lit("*")), F.slice("general", level + 2, DEPTH + 1))
-        shapes = shapes.withColumn("parent", parent).join(varied, ["host", "parent"], "left").select(
-            "host", "template", "paths", F.when(F.col("varied") & (F.size("general") > level), replaced).otherwise(F.col("general")).alias("general")
+        varied = deeper & (F.col("children") >= least) & (F.col("children") >= variety * F.col("under"))
+        replaced = F.concat(parent, F.array(F.lit("*")), F.slice("general", F.lit(level + 2), F.size("general")))
+        # Stored, because the next level reads the result more than once.
+        shapes = stored(
+            growing.withColumn("parent", parent)
+            .join(children, ["host", "parent"], "left")
+            .select(
+                "host", "template", "paths", F.when(varied, replaced).otherwise(F.col("general")).alias("general"),
+                (deeper & (F.col("under") >= least)).alias("grows"),
+            ),
+            "url-shapes",
         )
-    shapes = shapes.select("host", "template", "general")
+        finished.append(shapes.where("not coalesce(grows, false)").select("host", "template", "general"))
+        growing = shapes.where("grows").drop("grows")
+        if growing.isEmpty():
+            break
+    shapes = reduce(DataFrame.unionByName, finished)
     return shaped.join(shapes, ["host", "template"]).drop("template").withColumnRenamed("general", "template")
 
 

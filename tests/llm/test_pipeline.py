@@ -40,3 +40,18 @@ def test_rules_keep_good_documents_of_any_length(spark, data_dir):
     quality = jobs.table(spark, data_dir, "labels").select("doc_id", "quality")
     kept = corpus_pipeline.apply_rules(spark, docs, data_dir).join(quality, "doc_id")
     assert kept.where("quality = 1").count() >= 0.98 * docs.join(quality, "doc_id").where("quality = 1").count()
+
+
+def test_stages_take_odd_rows_and_empty_tables(spark, data_dir):
+    docs = jobs.table(spark, data_dir, "documents")
+    #: Made-up rows without text, id or source, and columns that carry names the stages use themselves.
+    odd = spark.createDataFrame([(-1, None), (-2, ""), (None, "word " * 80), (-3, " \n"), (-3, " \n")], "doc_id long, text string")
+    docs = docs.unionByName(odd, allowMissingColumns=True).selectExpr("*", "1 as row", "'x' as quality_score", "2 as _quality", "3 as _row", "4 as size", "5 as ids")
+    columns = docs.columns
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, data_dir), "test-stage")
+        assert docs.columns == columns, name
+    assert docs.where("row = 1 and quality_score = 'x' and _quality = 2 and _row = 3 and size = 4 and ids = 5").count() == docs.count() > 0
+    assert corpus_pipeline.pack_sequences(spark, docs, data_dir).where("piece = 0").count() == docs.count()
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), data_dir).count() == 0, name

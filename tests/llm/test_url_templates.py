@@ -44,3 +44,16 @@ def test_templates_follow_the_labels_of_their_branch(spark):
     assert all(r.verdict == ("block" if "/ads/" in r.path else "allow") for r in rows)
     assert {r.template for r in rows} == {"/ads/*/#", "/news/*/#"}
     assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_deep_paths_have_templates_too(spark):
+    #: Made-up site: sections that differ only in the ninth segment, with a varying one after it.
+    pages = spark.range(300).select(
+        F.col("id").alias("page_id"),
+        F.format_string("http://deep.test/a/b/c/d/e/f/g/h/%s/%s", F.when(F.col("id") % 2 == 0, "ads").otherwise("news"), F.md5(F.col("id").cast("string"))).alias("url"),
+    )
+    prefix = "deep.test/a/b/c/d/e/f/g/h"
+    rules = {f"{prefix}/ads/{c}": "block" for c in "01234567"} | {f"{prefix}/news/{c}": "allow" for c in "01234567"}
+    rows = judge_urls(pages, rules).where("rule is null").collect()
+    assert rows and all(r.verdict == ("block" if "/ads/" in r.path else "allow") for r in rows)
+    assert {r.template for r in rows} == {"/a/b/c/d/e/f/g/h/ads/*", "/a/b/c/d/e/f/g/h/news/*"}
