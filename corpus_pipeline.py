@@ -4,6 +4,10 @@ Each stage takes the documents that the one before it kept and returns those it
 keeps, with the columns of ``documents``; the last returns packed pieces. Stages
 are written to Parquet in between, so each reads a plain table and a failed run
 can go on from the last one written.
+
+Missing texts count as empty ones in every stage. Rows are told apart by themselves,
+not by doc_id, so ids may be missing or repeated. Other columns, whatever their
+names, are handed on as they are, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -32,13 +36,13 @@ def _own_name(docs: DataFrame, name: str) -> str:
 
 
 def apply_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that pass the rules learned from labelled ones; short texts stay unless a rule rejects them."""
+    """Keep documents that pass the rules learned from labelled ones; short, empty and repeated texts stay unless a rule rejects them."""
     rules = fit_quality_rules(docs, _quality_labels(spark, sf_dir))
     return docs.where(let(text_counts(F.col("text")), lambda counts: verdict(rules, rule_features(counts))))
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents that score above the threshold of the quality ranking."""
+    """Keep documents that score above the threshold of the quality ranking; equal texts share their score, empty ones too."""
     name = _own_name(docs, "quality_score")
     return score_quality(docs, fit_ranking(docs, _quality_labels(spark, sf_dir)), name).where(F.col(name) >= 0.5).drop(name)
 
@@ -53,12 +57,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources meet their weights, in training order."""
+    """Repeat or leave out documents so that sources meet their weights, in training order.
+
+    A missing source is one of its own; documents without words have nothing to add and are left out.
+    """
     return mixed(docs, stored(curriculum(docs, whole=True), "mix-schedule"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack all documents into sequences for training; every piece carries its token ids."""
+    """Pack all documents into sequences for training; every piece carries its token ids. An empty text is its end token alone."""
     return pack(docs, tokenizer_file(), SEQUENCE_TOKENS, with_ids=True)
 
 
