@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from probelake.functions.timeparts import utc_floor
 from probelake.operators import scoring as scoring_ops
 from probelake.operators import serving as serving_ops
 from probelake.sources import tables
-from probelake.streaming.sources import run_available, table_stream
+from probelake.streaming.settling import settle_days
+from probelake.streaming.sources import SETTLED_FILES, run_available, table_stream
 
 
 def hourly_counts_stream(stream: DataFrame, delay: str = "2 hours") -> DataFrame:
@@ -42,7 +45,13 @@ def stream_prediction_counts(spark: SparkSession, data_dir: str, root: str | Non
     emitted = spark.read.schema("window_start timestamp, model_name string, status string, requests bigint").parquet(
         f"{root}/counts"
     )
-    return settle_hours(emitted, tables.read_table(spark, data_dir, "served_predictions"))
+    logged = tables.read_table(spark, data_dir, "served_predictions")
+
+    def settle(on_days: Callable[[str], Column]) -> DataFrame:
+        return settle_hours(emitted.where(on_days("window_start")), logged.where(on_days("prediction_timestamp")))
+
+    arrivals = table_stream(spark, data_dir, "served_predictions", SETTLED_FILES)
+    return settle_days(arrivals, "prediction_timestamp", settle, "window_start", root)
 
 
 def settle_hours(emitted: DataFrame, log: DataFrame) -> DataFrame:

@@ -143,3 +143,30 @@ def test_late_rows_are_settled(spark):
     emitted = spark.sql("SELECT 'a' stdf_filename, 1 die_x, 1 die_y, CAST(NULL AS timestamp) test_timestamp, 1 bin FROM range(2)").to(spark.createDataFrame([], row).schema)
     die = emitted.unionByName(spark.createDataFrame([("a", 2, 1, None, 1), (None, 2, 1, None, 1), (None, 2, 1, None, 1)], row))
     assert _rows(die_streams.settle_redeliveries(emitted, die), ["die_x", "bin"]) == [(1, 1), (2, 1), (2, 1)]
+
+
+def test_later_runs_settle_only_days_with_new_rows(spark, data_dir):
+    # Two runs over one growing table: the second file brings late rows of one old day and repeats of others.
+    folder, root = (tables.fresh_location(spark, n) for n in ("test_growing", "test_growing_out"))
+    die = tables.read_table(spark, data_dir, "die_results")
+    day = F.date_trunc("day", "test_timestamp")
+    late = die.select(day.alias("d")).distinct().orderBy("d").first()["d"]
+    path = tables.table_path(folder, "die_results")
+    die.where((day != late) | (F.col("die_x") % 2 == 0)).coalesce(1).write.parquet(path)
+    die_streams.stream_dedupe_die(spark, folder, root)
+    kept = {f for f in spark.read.parquet(f"{root}/settled").inputFiles()}
+    die.where(day == late).coalesce(1).write.mode("append").parquet(path)
+    out = die_streams.stream_dedupe_die(spark, folder, root)
+    key = die_streams.REDELIVERY_KEY
+    assert _rows(out, key) == _rows(die.select(*key).distinct(), key)
+    assert len({f.rsplit("/", 2)[1] for f in kept ^ set(out.inputFiles())}) <= 2
+
+
+def test_sessions_merge_in_any_order(spark, data_dir):
+    folder = _newest_first(spark, data_dir, "die_results", "test_timestamp")
+    die = tables.read_table(spark, data_dir, "die_results")
+    halves = [die.where(F.pmod(F.xxhash64("die_x", "die_y"), F.lit(2)) == k) for k in (1, 0)]
+    for half in halves:  # every session is spread over several files
+        half.coalesce(1).write.mode("append").parquet(tables.table_path(folder, "die_results"))
+    out = die_streams.stream_wafer_yield(spark, folder)
+    assert _rows(out, out.columns) == _rows(die_streams.batch_sessions(die.unionByName(die)), out.columns)
