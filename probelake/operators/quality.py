@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from probelake.sources.schemas import WAFER_KEY
@@ -52,6 +52,24 @@ def quality_gate(
     ).select("c.*", "gate_passed")
 
 
+def _tagged(kind: str, items: Column) -> Column:
+    return F.transform(items, lambda i: F.struct(F.lit(kind).alias("kind"), i.alias("item")))
+
+
+def with_schema_violations(die: DataFrame, devices: DataFrame) -> DataFrame:
+    """Add ``_violations``: what a row breaks of its device's schema, as an array of kind and item."""
+    req = devices.select("device", F.col("required_tests").alias("_req"), F.lit(True).alias("_known"))
+    keys = F.map_keys("parametric_tests")
+    has_map = F.col("parametric_tests").isNotNull()
+    tests = F.concat(
+        F.when(has_map, _tagged("missing_test", F.array_except("_req", keys))).otherwise(F.array()),
+        F.when(has_map, _tagged("unexpected_test", F.array_except(keys, "_req"))).otherwise(F.array()),
+    )
+    unknown = F.array(F.struct(F.lit("unknown_device").alias("kind"), F.lit("").alias("item")))
+    found = F.when(F.col("_known").isNull(), unknown).otherwise(tests)
+    return die.join(req, "device", "left").withColumn("_violations", found).drop("_req", "_known")
+
+
 def contract_check(die: DataFrame, devices: DataFrame, optional=OPTIONAL_DIE_COLUMNS) -> DataFrame:
     """Violations of the die contract per device, kind and item, with their row counts.
 
@@ -61,24 +79,12 @@ def contract_check(die: DataFrame, devices: DataFrame, optional=OPTIONAL_DIE_COL
     ``null_value`` (an optional column that is NULL), since that check needs no
     device facts.
     """
-    req = devices.select("device", F.col("required_tests").alias("_req"), F.lit(True).alias("_known"))
-    rows = die.join(req, "device", "left")
-    keys = F.map_keys("parametric_tests")
-    has_map = F.col("parametric_tests").isNotNull()
-
-    def tagged(kind, items):
-        return F.transform(items, lambda i: F.struct(F.lit(kind).alias("kind"), i.alias("item")))
-
+    rows = with_schema_violations(die, devices)
     nulls = F.array_compact(
         F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in optional])
     )
-    tests = F.concat(
-        F.when(has_map, tagged("missing_test", F.array_except("_req", keys))).otherwise(F.array()),
-        F.when(has_map, tagged("unexpected_test", F.array_except(keys, "_req"))).otherwise(F.array()),
-    )
-    unknown = F.array(F.struct(F.lit("unknown_device").alias("kind"), F.lit("").alias("item")))
-    by_device = F.when(F.col("_known").isNull(), unknown).otherwise(tests)
-    violations = rows.select("device", F.explode(F.concat(by_device, tagged("null_value", nulls))).alias("v"))
+    every = F.concat("_violations", _tagged("null_value", nulls))
+    violations = rows.select("device", F.explode(every).alias("v"))
     return violations.groupBy("device", "v.kind", "v.item").agg(F.count(F.lit(1)).alias("violations"))
 
 

@@ -42,6 +42,13 @@ def distinct_samples(samples: DataFrame, metrics=None) -> DataFrame:
     return staged.dropDuplicates(["series", "ts", "value"])
 
 
+def latest_values(samples: DataFrame, metric: str) -> DataFrame:
+    """Per series of ``metric``: the value of its latest sample, the largest if several share that time."""
+    newest = F.max(F.struct("ts", "value"))
+    found = samples.where(F.col("metric") == metric).groupBy(series_id().alias("series")).agg(newest.alias("_last"))
+    return found.select("series", F.col("_last.value").alias("value"))
+
+
 def with_steps(samples: DataFrame) -> DataFrame:
     """Add the previous sample time and the reset-adjusted step into each sample of its series."""
     w = Window.partitionBy("series").orderBy("ts", "value")

@@ -191,7 +191,10 @@ def bin_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = wafers.join(bins, list(WAFER_KEY)).select(
         *WAFER_KEY, "majority_bin", training.feature_array().alias("features")
     )
-    split = training.three_way_split(labelled)
+    # Stored once: the split, the training and the predictions all read these wafers.
+    path = tables.fresh_location(spark, "labelled_wafers")
+    labelled.write.parquet(path)
+    split = training.three_way_split(spark.read.schema(labelled.schema).parquet(path))
     classes = [r[0] for r in split.select("majority_bin").distinct().orderBy("majority_bin").collect()]
     index = {b: i for i, b in enumerate(classes)}
     mapping = F.create_map(*[x for b, i in index.items() for x in (F.lit(b), F.lit(float(i)))])
