@@ -172,3 +172,13 @@ def lot_features(wafers: DataFrame) -> DataFrame:
     return grouped.withColumns(
         {"feature_timestamp": F.current_timestamp(), **date_parts("lot_completion_time")}
     )
+
+
+LOT_FEATURES_SQL = """
+SELECT lot_id, device, count(*) AS total_wafers, avg(wafer_yield) AS lot_avg_yield, stddev_samp(wafer_yield) AS lot_yield_std,
+       min(wafer_yield) AS lot_min_yield, max(wafer_yield) AS lot_max_yield, avg(edge_die_yield) AS lot_avg_edge_yield,
+       avg(center_die_yield) AS lot_avg_center_yield, sum(total_die) AS lot_total_die, sum(passed_die) AS lot_passed_die,
+       max(last_test_timestamp) AS lot_completion_time, year(timezone('UTC', max(last_test_timestamp))) AS year,
+       month(timezone('UTC', max(last_test_timestamp))) AS month, day(timezone('UTC', max(last_test_timestamp))) AS day
+FROM wafer_features GROUP BY lot_id, device
+"""

@@ -252,3 +252,45 @@ SELECT a.series, a.metric, a.ts, a.value,
        CASE WHEN a.prev_ts IS NOT NULL THEN a.step / ((epoch_us(a.ts) - epoch_us(a.prev_ts)) / 1e6) END AS irate
 FROM st a
 """
+
+_MINUTES_SQL = """
+  SELECT unnest(generate_series(date_trunc('minute', min(ts)), date_trunc('minute', max(ts)), INTERVAL 1 MINUTE)) AS t FROM metric_samples
+"""
+
+RESOURCE_UTILIZATION_SQL = f"""
+WITH grid AS ({_MINUTES_SQL}),
+s AS (SELECT DISTINCT metric, labels, ts, value FROM metric_samples WHERE metric IN
+      ('cpu_idle_seconds_total', 'mem_available_bytes', 'mem_total_bytes', 'disk_free_bytes', 'disk_size_bytes')),
+g AS (
+  SELECT metric, labels, labels['instance'] AS instance, t, list(struct_pack(at := epoch_us(ts), v := value) ORDER BY ts DESC, value DESC) AS l
+  FROM grid JOIN s ON ts <= t AND ts > t - INTERVAL 5 MINUTE GROUP BY ALL
+), m AS (
+  SELECT instance, t AS ts,
+         avg((CASE WHEN l[1].v >= l[2].v THEN l[1].v - l[2].v ELSE l[1].v END) * 1000000 / (l[1].at - l[2].at))
+           FILTER (metric = 'cpu_idle_seconds_total' AND len(l) > 1) AS idle,
+         max(l[1].v) FILTER (metric = 'mem_available_bytes') AS available, max(l[1].v) FILTER (metric = 'mem_total_bytes') AS total,
+         max(l[1].v) FILTER (metric = 'disk_free_bytes') AS free, max(l[1].v) FILTER (metric = 'disk_size_bytes') AS size
+  FROM g GROUP BY ALL
+), r AS (
+  SELECT instance, ts, 100 - 100 * idle AS cpu_used_pct, 100 * (total - available) / total AS mem_used_pct, 100 * free / size AS disk_free_pct
+  FROM m
+)
+SELECT * FROM r WHERE coalesce(cpu_used_pct, mem_used_pct, disk_free_pct) IS NOT NULL
+"""
+
+QUALITY_FAILURE_RATIO_SQL = f"""
+WITH grid AS ({_MINUTES_SQL}),
+s AS (SELECT DISTINCT labels, ts, value FROM metric_samples WHERE metric = 'quality_checks_total'),
+steps AS (
+  SELECT labels['stack'] AS stack, labels['result'] AS result, ts, lag(ts) OVER w AS previous,
+         CASE WHEN value >= lag(value) OVER w THEN value - lag(value) OVER w ELSE value END AS step
+  FROM s WINDOW w AS (PARTITION BY labels ORDER BY ts, value)
+), i AS (
+  SELECT stack, t AS ts, sum(step) FILTER (result = 'fail') AS fail_increase, sum(step) FILTER (result = 'pass') AS pass_increase
+  FROM grid JOIN steps ON steps.ts <= t AND previous > t - INTERVAL 1 HOUR GROUP BY ALL
+), r AS (
+  SELECT *, CASE WHEN fail_increase + pass_increase <> 0 THEN fail_increase / (fail_increase + pass_increase) END AS failure_ratio
+  FROM i WHERE fail_increase IS NOT NULL AND pass_increase IS NOT NULL
+)
+SELECT *, coalesce(failure_ratio > 0.05, false) AS above_threshold FROM r
+"""
