@@ -10,6 +10,7 @@ labelled bad.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,11 +19,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from probelake.llm.samples import labelled_sample, sampled_documents
+from probelake.llm.order import cell_count, running_start
+from probelake.llm.samples import known_labels
 from probelake.llm.storage import stored
 from probelake.llm.words import split_words, text_slices
 
@@ -99,27 +101,48 @@ class Ranking:
     threshold: float
 
 
-def fit_ranking(docs: DataFrame, labels: DataFrame, examples: int = 20_000, rivals: int = 4) -> Ranking:
-    """Learn from at most about ``examples`` labelled documents (``labels``: doc_id, label, 1 for good, 0 for bad).
+def parting_score(scores: DataFrame, rank: int, rows: int) -> float:
+    """The middle between the ``rank``-th smallest ``score`` of ``rows`` rows and the next one.
+
+    A sketch brackets both, so that only the distinct scores close to them are looked at.
+    """
+    margin = 3e-4
+    low, high = (min(max(rank / rows + side, 0.0), 1.0) for side in (-margin, margin))
+    ends = scores.agg(F.percentile_approx("score", [low, high], 10_000).alias("near"), F.min("score").alias("least"), F.max("score").alias("most")).first()
+    low = ends["near"][0] if low > 0 else ends["least"]
+    high = ends["near"][1] if high < 1 else ends["most"]
+    reached = scores.where(F.col("score") < low).count()
+    near = scores.where(F.col("score").between(low, high)).groupBy("score").agg(F.count("*").alias("n")).toArrow()
+    values, order = near.column("score").to_numpy(), np.argsort(near.column("score").to_numpy())
+    up_to = reached + np.cumsum(near.column("n").to_numpy()[order])
+    at = np.minimum(np.searchsorted(up_to, [rank, rank + 1]), len(order) - 1)
+    return float(values[order][at].mean())
+
+
+def fit_ranking(docs: DataFrame, labels: DataFrame, rivals: int = 4) -> Ranking:
+    """Learn from all labelled documents (``labels``: doc_id, label, 1 for good, 0 for bad).
 
     Every document of the rarer class meets ``rivals`` of the other class or
-    more. If a class is missing, all documents count as the other one.
+    more, and every one of the other class meets one or more. If a class is
+    missing, all documents count as the other one.
     """
-    sample = sampled_documents(docs, labelled_sample(labels, examples))
-    rows = stored(with_features(sample, "doc_id", "label"), "ranking-examples")
-    sizes = {r["label"]: r["n"] for r in rows.groupBy((F.col("label") != 0).cast("int").alias("label")).agg(F.count("*").alias("n")).collect()}
+    # Features are small, so they are joined with the labels instead of the texts.
+    measured = with_features(docs.where("doc_id is not null"), "doc_id")
+    labelled = stored(measured.join(known_labels(labels), "doc_id").withColumn("label", (F.col("label") != 0).cast("int")), "ranking-examples")
+    sizes = {r["label"]: r["n"] for r in labelled.groupBy("label").agg(F.count("*").alias("n")).collect()}
     bad, good = sizes.get(0, 0), sizes.get(1, 0)
     if not bad or not good:
         return Ranking((0.0,) * N_FEATURES, 1.0 if bad else -1.0)
-    # The sample is bounded, so its rows can be numbered in one window per class.
-    shuffled = Window.partitionBy(F.col("label") != 0).orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id")
-    numbered = rows.withColumn("number", F.row_number().over(shuffled) - 1)
+    place = F.xxhash64(F.col("doc_id").cast("string"))
+    cell = F.pmod(place, F.lit(cell_count(bad + good)))
+    # Stored, because rows that tie could be numbered differently when they are computed again.
+    rows = stored(running_start(labelled, "number", ["label"], cell, [place, F.col("doc_id")], F.lit(1)), "ranking-numbers")
     games = max(rivals * min(bad, good), max(bad, good))
-    losers = numbered.where("label = 0").select(F.col("number").alias("lost"), F.col("features").alias("worse"))
-    winners = numbered.where("label != 0").select(F.col("number").alias("won"), F.col("features").alias("better"))
+    losers = rows.where("label = 0").select(F.col("number").alias("lost"), F.col("features").alias("worse"))
+    winners = rows.where("label = 1").select(F.col("number").alias("won"), F.col("features").alias("better"))
     # Step the second index on each time the first wraps, so that no pair of documents meets twice.
     pairs = rows.sparkSession.range(games).select(
-        F.col("id"), (F.col("id") % bad).alias("lost"), ((F.col("id") + F.floor(F.col("id") / F.lit(bad * good // np.gcd(bad, good)))) % good).alias("won")
+        F.col("id"), (F.col("id") % bad).alias("lost"), ((F.col("id") + F.floor(F.col("id") / F.lit(math.lcm(bad, good)))) % good).alias("won")
     )
     sign = F.when(F.col("id") % 2 == 0, 1.0).otherwise(-1.0)
     differences = pairs.join(losers, "lost").join(winners, "won").select(
@@ -132,8 +155,7 @@ def fit_ranking(docs: DataFrame, labels: DataFrame, examples: int = 20_000, riva
     score = F.aggregate(
         F.zip_with("features", F.array(*map(F.lit, weights)), lambda x, w: x * w), F.lit(0.0), lambda total, x: total + x
     )
-    ordered = np.sort([r["score"] for r in rows.select(score.alias("score")).collect()])
-    return Ranking(weights, float(ordered[bad - 1] + ordered[bad]) / 2)
+    return Ranking(weights, parting_score(rows.select(score.alias("score")), bad, bad + good))
 
 
 def score_quality(docs: DataFrame, ranking: Ranking, name: str = "_score") -> DataFrame:

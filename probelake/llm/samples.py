@@ -1,4 +1,4 @@
-"""Bounded samples of labelled rows, for fitting classifiers."""
+"""Labelled rows, all of them or bounded samples, for fitting classifiers."""
 
 from __future__ import annotations
 
@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 _DRAWS = 1 << 40
 
 
+def known_labels(labels: DataFrame) -> DataFrame:
+    """One row per labelled document of ``labels`` (doc_id, label). Rows without a label are left out; an id with several keeps the smallest."""
+    return labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
+
+
 def labelled_sample(labels: DataFrame, limit: int, seed: int = 11) -> DataFrame:
     """About ``limit`` rows of ``labels`` (doc_id, label) at most, the same ones in every run.
 
-    A row is drawn by a hash of its id, so classes keep their shares. Rows without
-    a label are left out; an id with several labels keeps the smallest.
+    A row is drawn by a hash of its id, so classes keep their shares (labels: see :func:`known_labels`).
     """
-    known = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
+    known = known_labels(labels)
     share = min(1.0, limit / max(1, known.count()))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id").cast("string")), F.lit(_DRAWS))
     return known.where(draw < int(share * _DRAWS))

@@ -3,6 +3,8 @@
 import numpy as np
 import os
 
+from pyspark.sql import functions as F
+
 from probelake.llm import jobs
 from probelake.llm.quality_ranking import fit_ranking, score_quality
 
@@ -23,3 +25,13 @@ def test_odd_rows_get_a_score_and_a_missing_class_decides_all(spark):
     rows = score_quality(docs, fit_ranking(docs, labels)).collect()
     assert len(rows) == 4 and all(0.5 < r["_score"] <= 1 for r in rows)
     assert score_quality(docs.limit(0), fit_ranking(docs, labels)).count() == 0
+
+
+def test_every_labelled_document_counts(spark):
+    # Made-up texts: equal words, with signs and digits in amounts that no two texts share.
+    signs, digits = F.col("id") % 150, F.floor(F.col("id") / 150)
+    text = F.concat(F.repeat(F.lit("ab "), F.lit(50)), F.repeat(F.lit("#"), signs.cast("int")), F.repeat(F.lit("7"), digits.cast("int")))
+    docs = spark.range(22_500).select(F.col("id").alias("doc_id"), text.alias("text"), (signs + F.pmod(F.xxhash64("id"), F.lit(40)) < 90).cast("int").alias("label"))
+    bad = docs.where("label = 0").count()
+    ranking = fit_ranking(docs.select("doc_id", "text"), docs.select("doc_id", "label"))
+    assert score_quality(docs, ranking).where("_score < 0.5").count() == bad
