@@ -76,7 +76,7 @@ def stream_ingest_messages(spark: SparkSession, data_dir: str, root: str | None
     """Ingest the tester topic as a stream until caught up; return the die rows stored."""
     root = root or tables.fresh_location(spark, "stream_ingest")
     queries = start_ingest(
-        message_stream(spark, data_dir, max_per_trigger=1), f"{root}/die", f"{root}/dead", f"{root}/_checkpoints"
+        message_stream(spark, data_dir), f"{root}/die", f"{root}/dead", f"{root}/_checkpoints"
     )
     for q in queries:
         run_available(q)

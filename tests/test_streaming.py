@@ -1,14 +1,22 @@
+import os
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from probelake.operators import alerting, serving
 from probelake.plans import scoring as scoring_jobs
 from probelake.sources import messages, tables
-from probelake.streaming import alerts, die as die_streams, ingest
+from probelake.streaming import alerts, die as die_streams, ingest, sources
 from probelake.streaming import serving as serving_streams
 
 
+@pytest.fixture(autouse=True)
+def one_file_at_a_time(monkeypatch):
+    """Every file is a micro-batch of its own, so that late files come late."""
+    monkeypatch.setattr(sources, "BATCH_BYTES", 1)
+
+
 def _rows(df, cols):
     return sorted(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
 
@@ -170,3 +178,18 @@ def test_sessions_merge_in_any_order(spark, data_dir):
         half.coalesce(1).write.mode("append").parquet(tables.table_path(folder, "die_results"))
     out = die_streams.stream_wafer_yield(spark, folder)
     assert _rows(out, out.columns) == _rows(die_streams.batch_sessions(die.unionByName(die)), out.columns)
+
+
+MANY_FILES = [
+    (die_streams.stream_wafer_yield, "die_results", "_checkpoints/sessions"),
+]
+
+
+@pytest.mark.parametrize("job, table, checkpoint", MANY_FILES)
+def test_many_small_files_are_few_batches(spark, tiny_dir, monkeypatch, job, table, checkpoint):
+    monkeypatch.setattr(sources, "BATCH_BYTES", 256 << 20)
+    folder, root = (tables.fresh_location(spark, n) for n in ("test_many_files", "test_few_batches"))
+    tables.read_table(spark, tiny_dir, table).limit(600).repartition(6).write.parquet(tables.table_path(folder, table))
+    job(spark, folder, root)
+    batches = [f for f in os.listdir(f"{root}/{checkpoint}/commits") if f.isdigit()]
+    assert len(batches) <= 2  # the second only closes what the watermark has passed
