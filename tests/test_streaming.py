@@ -182,6 +182,7 @@ def test_sessions_merge_in_any_order(spark, data_dir):
 
 MANY_FILES = [
     (die_streams.stream_wafer_yield, "die_results", "_checkpoints/sessions"),
+    (serving_streams.stream_prediction_counts, "served_predictions", "_checkpoint"),
 ]
 
 
