@@ -75,7 +75,7 @@ def refresh_features(batch: DataFrame, batch_id: int, root: str, buckets: int =
 
 
 def wafer_features_streaming(
-    spark: SparkSession, data_dir: str, root: str | None = None, buckets: int = BUCKETS, files_per_batch: int = 1
+    spark: SparkSession, data_dir: str, root: str | None = None, buckets: int = BUCKETS, files_per_batch: int | None = None
 ) -> DataFrame:
     """Take in the die that arrived since the last run and return the feature table as it then stands.
 

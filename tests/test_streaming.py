@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from probelake.operators import alerting, serving
 from probelake.plans import scoring as scoring_jobs
 from probelake.sources import messages, tables
-from probelake.streaming import alerts, die as die_streams, ingest, sources
+from probelake.streaming import alerts, die as die_streams, features, ingest, sources
 from probelake.streaming import serving as serving_streams
 
 
@@ -183,6 +183,7 @@ def test_sessions_merge_in_any_order(spark, data_dir):
 MANY_FILES = [
     (die_streams.stream_wafer_yield, "die_results", "_checkpoints/sessions"),
     (serving_streams.stream_prediction_counts, "served_predictions", "_checkpoint"),
+    (features.wafer_features_streaming, "die_results", "_checkpoint"),
 ]
 
 

@@ -20,11 +20,11 @@ def test_features_follow_files_in_any_order_and_after_a_restart(spark, data_dir)
     die = tables.read_table(spark, data_dir, "die_results").where("lot_id < 'L' or die_x % 2 = 0")
     newest = F.col("test_timestamp") >= F.lit("2026-04-01").cast("timestamp")
     add_files(die.where(newest), folder, 2, 1)
-    first = features.wafer_features_streaming(spark, folder, root, buckets=4)
+    first = features.wafer_features_streaming(spark, folder, root, buckets=4, files_per_batch=1)
     assert_same_frames(first, wafer_features(die.where(newest)), exclude=("feature_timestamp",))
     # Older die come later and widen wafers that are stored already.
     add_files(die.where(~newest), folder, 2, 2)
-    second = features.wafer_features_streaming(spark, folder, root, buckets=4)
+    second = features.wafer_features_streaming(spark, folder, root, buckets=4, files_per_batch=1)
     assert_same_frames(second, wafer_features(die), exclude=("feature_timestamp",))
 
 
