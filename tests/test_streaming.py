@@ -184,6 +184,7 @@ MANY_FILES = [
     (die_streams.stream_wafer_yield, "die_results", "_checkpoints/sessions"),
     (serving_streams.stream_prediction_counts, "served_predictions", "_checkpoint"),
     (features.wafer_features_streaming, "die_results", "_checkpoint"),
+    (alerts.stream_alert_state, "metric_samples", "_checkpoint"),
 ]
 
 
