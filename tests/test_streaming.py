@@ -196,3 +196,16 @@ def test_many_small_files_are_few_batches(spark, tiny_dir, monkeypatch, job, tab
     job(spark, folder, root)
     batches = [f for f in os.listdir(f"{root}/{checkpoint}/commits") if f.isdigit()]
     assert len(batches) <= 2  # the second only closes what the watermark has passed
+
+
+def test_many_small_request_files_are_scored_together(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(sources, "BATCH_BYTES", 256 << 20)
+    folder, root = (tables.fresh_location(spark, n) for n in ("test_request_files", "test_scored"))
+    for name, parts in (("scoring_requests", 6), ("model_catalog", 1)):
+        tables.read_table(spark, tiny_dir, name).repartition(parts).write.parquet(tables.table_path(folder, name))
+    # In place of saved models: every vector of a valid request gets the same score.
+    columns = ["request_id", "position", "model_key", "model_name", F.lit(1).alias("model_version"), "status", F.lit(0.5).alias("prediction")]
+    monkeypatch.setattr(scoring_jobs, "load_router", lambda *_: lambda vectors: vectors.withColumn("status", F.lit("ok")).select(*columns))
+    out = serving_streams.score_request_stream(spark, folder, "unused", root)
+    assert out.select("request_id").distinct().count() == tables.read_table(spark, folder, "scoring_requests").count()
+    assert len([f for f in os.listdir(f"{root}/_checkpoint/commits") if f.isdigit()]) == 1
