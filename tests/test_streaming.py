@@ -185,6 +185,7 @@ MANY_FILES = [
     (serving_streams.stream_prediction_counts, "served_predictions", "_checkpoint"),
     (features.wafer_features_streaming, "die_results", "_checkpoint"),
     (alerts.stream_alert_state, "metric_samples", "_checkpoint"),
+    (die_streams.stream_dedupe_die, "die_results", "_checkpoint"),
 ]
 
 
