@@ -27,6 +27,8 @@ from probelake.sources import tables
 PIVOTS = 400
 #: Maps, and searching maps, that one task compares at a time.
 BLOCK = 4000
+#: Maps whose distances a task holds at a time.
+SLICE = 250
 _SLACK = 1e-7  # rounding of angles
 
 
@@ -34,6 +36,28 @@ def _angles(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(a @ b.T, -1.0, 1.0))
 
 
+def _slices(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    return (rows.iloc[i : i + SLICE] for i in range(0, len(rows), SLICE))
+
+
+def nearest(asking: pd.DataFrame, held: pd.DataFrame, k: int) -> pd.DataFrame:
+    """For every map of ``asking`` (id, unit) the ``k`` most similar ones of ``held``, itself left out: id, other, similarity."""
+    if asking.empty or held.empty:
+        return pd.DataFrame({"id": [], "other": [], "similarity": []})
+    others, units = held["id"].to_numpy(), np.stack(held["unit"].to_numpy()).T
+    n = min(k, len(others))
+    found = []
+    for part in _slices(asking):
+        ids = part["id"].to_numpy()
+        similar = np.stack(part["unit"].to_numpy()) @ units
+        similar[ids[:, None] == others] = -np.inf
+        best = np.argpartition(-similar, n - 1, axis=1)[:, :n]
+        values = np.take_along_axis(similar, best, axis=1).ravel()
+        rows = pd.DataFrame({"id": np.repeat(ids, n), "other": others[best.ravel()], "similarity": values})
+        found.append(rows[np.isfinite(values)])
+    return pd.concat(found)
+
+
 def _pivots(maps: DataFrame, limit: int) -> dict[str, np.ndarray]:
     """About the square root of a device's maps, ``limit`` at most, drawn by a hash; one at least."""
     draw = maps.withColumn("_u", uniform_key(5, F.col("id").cast("string")))
@@ -74,7 +98,8 @@ def _neighbours(maps: DataFrame, k: int, pivots_limit: int, block: int) -> DataF
 
     def visits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for device, own in batch.groupby("device"):
+            # A map may search hundreds of cells, and goes to each with its vector.
+            for device, own in ((d, part) for d, rows in batch.groupby("device") for part in _slices(rows)):
                 cell, reach, parts, inner = zip(*known.value[device])
                 angles = _angles(np.stack(own["unit"].to_numpy()), pivots.value[device][list(cell)])
                 # No map is further from its k-th neighbour than by way of a pivot; the map itself is one of the k + 1.
@@ -103,15 +128,7 @@ def _neighbours(maps: DataFrame, k: int, pivots_limit: int, block: int) -> DataF
     place.append("task")
 
     def search(asking: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or held.empty:
-            return pd.DataFrame({"id": [], "other": [], "similarity": []})
-        similar = np.stack(asking["unit"].to_numpy()) @ np.stack(held["unit"].to_numpy()).T
-        similar[asking["id"].to_numpy()[:, None] == held["id"].to_numpy()] = -np.inf
-        n = min(k, similar.shape[1])
-        best = np.argpartition(-similar, n - 1, axis=1)[:, :n]
-        found = np.take_along_axis(similar, best, axis=1).ravel()
-        rows = pd.DataFrame({"id": np.repeat(asking["id"].to_numpy(), n), "other": held["id"].to_numpy()[best.ravel()], "similarity": found})
-        return rows[np.isfinite(found)]
+        return nearest(asking, held, k)
 
     found = (
         searches.select(*place, "id", "unit")

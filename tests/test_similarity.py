@@ -1,8 +1,10 @@
 """Similar wafers against the cosines of all pairs."""
 
 import os
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from probelake.operators import similarity, spatial
@@ -42,3 +44,15 @@ def test_small_blocks_equal_maps_and_lone_wafers(spark):
     rows += [("A", "empty", "0", [0.0] * 11 + [None]), ("B", "lone", "1", [1.0] * 12)]
     maps = spark.createDataFrame(rows, "device string, lot_id string, wafer_id string, fail_map array<double>")
     check(maps.collect(), similarity.similar_wafers(maps, k=3, pivots=9, block=20).collect(), 3)
+
+
+def test_comparing_full_blocks_takes_little_memory():
+    rng = np.random.default_rng(4)
+    units = rng.random((similarity.BLOCK, 8))
+    units /= np.linalg.norm(units, axis=1)[:, None]
+    maps = pd.DataFrame({"id": np.arange(len(units)), "unit": list(units)})
+    tracemalloc.start()
+    found = similarity.nearest(maps, maps, 5)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 5 * len(maps) and most < 60e6  # all similarities at once take 128 MB
