@@ -134,7 +134,7 @@ def fit_ranking(docs: DataFrame, labels: DataFrame, rivals: int = 4) -> Ranking:
     if not bad or not good:
         return Ranking((0.0,) * N_FEATURES, 1.0 if bad else -1.0)
     place = F.xxhash64(F.col("doc_id").cast("string"))
-    cell = F.pmod(place, F.lit(cell_count(bad + good)))
+    cell = F.floor((place / F.lit(2.0**64) + 0.5) * cell_count(bad + good))  # ranges of the hash, so that cells follow its order
     # Stored, because rows that tie could be numbered differently when they are computed again.
     rows = stored(running_start(labelled, "number", ["label"], cell, [place, F.col("doc_id")], F.lit(1)), "ranking-numbers")
     games = max(rivals * min(bad, good), max(bad, good))
