@@ -102,10 +102,11 @@ def as_of_grid(samples: DataFrame, step_seconds: int, lookback_seconds: int, kee
     ).select("series", F.timestamp_micros("_t").alias("t"), "ts", "value", *keep)
 
 
-def episodes(holding: DataFrame, keys, step_seconds: int, hold_seconds: int) -> DataFrame:
+def episodes(holding: DataFrame, keys, step_seconds: int | Column, hold_seconds: int | Column) -> DataFrame:
     """Maximal runs of consecutive grid times per ``keys``: start, end and firing time.
 
     ``firing_at`` is ``hold_seconds`` after the start when the run lasts that long.
+    Both numbers of seconds may also be columns, if they are among the keys.
     """
     keys = list(keys)
     w = Window.partitionBy(*keys).orderBy("t")

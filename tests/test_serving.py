@@ -140,3 +140,9 @@ def test_traffic_is_split_by_request_alone(spark):
     assert all((r.arm, r.model_version) == ("champion", None) for r in split.values() if r.model_name == "B")
     fewer = scoring.split_traffic(requests.where("request_id like '%7%'").repartition(7), versions).collect()
     assert fewer and all(split[r.request_id] == r for r in fewer)
+
+
+def test_alert_rules_share_one_search_for_episodes(spark, tiny_dir):
+    found = alerting.alert_evaluation(*[tables.read_table(spark, tiny_dir, n) for n in ("metric_samples", "served_predictions")])
+    # A union on top would have a task order the rows of every rule at once.
+    assert found._jdf.queryExecution().optimizedPlan().nodeName() != "Union"
