@@ -1,13 +1,15 @@
 """Scoring texts with a hierarchical Pitman-Yor language model.
 
-Every word is a restaurant whose dishes are the words that follow it. Each dish has
-one table there, which takes the word from one large restaurant of all words: a
-word's customers in that are the different words it follows in the training texts.
-Those who open a new table take the word from a model of spelling, itself a hierarchy of restaurants over the preceding characters
-(:mod:`probelake.llm.seating`). Seatings are sampled by Gibbs sweeps: words are
-seated where Spark holds them, given the current spelling model, and their tables
-are then counted by character and context for the next one. Predicted
-chances are averaged over the sweeps.
+Every word is a restaurant whose dishes are the words that follow it, and whose
+customers are their occurrences. Those who open a new table take the word from one
+large restaurant of all words, whose customers are thus the tables of all others.
+Those who open a new table there take it from a model of spelling, itself a
+hierarchy of restaurants over the preceding characters
+(:mod:`probelake.llm.seating`). Seatings of all levels are sampled by Gibbs sweeps:
+pairs and words are seated where Spark holds them, given the present levels above,
+and their tables are then counted for these. The first sweeps reseat everyone; the
+followers of each word then keep their seats, and the chances of words are averaged
+over the other sweeps.
 
 The vocabulary and the pairs of neighbouring words stay distributed tables. Texts
 meet the commonest of both, a bounded number, inside the tasks that read them, and
@@ -158,29 +160,23 @@ def _table_counts(words: DataFrame, spelling: Spelling, state: dict, sweep: int)
     return dishes[2:], counts[2:], float(counts[1]), float(counts[0])
 
 
-def fit_language_model(docs: DataFrame, sweeps: int = 3) -> WordModel:
-    """Learn from the rows of ``docs`` (text, training) whose ``training`` is true; all others only name words to score."""
-    before, after = (F.substring_index("pair", " ", k) for k in (1, -1))
-    pairs = stored(count_pairs(docs), "lm-pairs").select("pair", before.alias("before"), after.alias("after"), "n")
-    followers = pairs.groupBy(F.col("before").alias("word")).agg(F.count("*").alias("followers"))
-    follows = pairs.groupBy(F.col("after").alias("word")).agg(F.count("*").alias("follows"))
-    words = stored(count_words(docs).join(followers, "word", "left").join(follows, "word", "left").fillna(0, ["followers", "follows"]), "lm-words")
+def _present_state(words: DataFrame) -> dict:
+    """Totals of the restaurant of all words, with one table for each at first."""
     once, twice = (F.count_if(F.col("follows") == k).alias(name) for k, name in ((1, "once"), (2, "twice")))
     totals = words.agg(F.sum("n").alias("tokens"), F.sum("follows").alias("customers"), F.count_if(F.col("n") > 0).alias("distinct"), once, twice).first()
-    tokens, distinct, seated = totals["tokens"] or 0, totals["distinct"], totals["customers"] or 0
-    discount = _discount(totals["once"], totals["twice"])
-    state = {"strength": 1.0, "discount": discount, "tables": float(distinct)}
-    spelling = Spelling(Spelling.symbols(_characters(words)), [])
-    samples: list[tuple[Spelling, dict]] = []
-    rng = np.random.default_rng(1)
-    # The first sweep seats every word at one table; each sweep also finds how much of the last spelling model is known words.
-    for sweep in range(sweeps + 2 if tokens else 0):
-        dishes, customers, tables, known = _table_counts(words, spelling, state, sweep)
-        if sweep:
-            samples.append((spelling, state | {"unknown": max(1.0 - known, 1e-9)}))
-        spelling = Spelling(spelling.symbol_of, sample_restaurants(dishes, customers, spelling.levels or None, rng))
-        state = state | {"tables": tables}
-    shared = docs.sparkSession.sparkContext.broadcast(samples[1:])
+    return {
+        "tokens": totals["tokens"] or 0,
+        "distinct": totals["distinct"],
+        "customers": totals["customers"] or 0,
+        "discount": _discount(totals["once"], totals["twice"]),
+        "strength": 1.0,
+        "tables": float(totals["distinct"]),
+    }
+
+
+def _chances(words: DataFrame, samples: list[tuple[Spelling, dict]], first_seed: int) -> DataFrame:
+    """``words`` with log_chance, the log10 of each word's chance without regard to the word before it, averaged over ``samples``."""
+    shared = words.sparkSession.sparkContext.broadcast(samples)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,20 +186,82 @@ def fit_language_model(docs: DataFrame, sweeps: int = 3) -> WordModel:
             for sweep, (spelling, state) in enumerate(shared.value):
                 new = word_chance(spelling, names)
                 fresh = state["strength"] + state["discount"] * state["tables"]
-                seats = seat(customers, fresh * new, state["discount"], _generator(names, 100 + sweep))
+                seats = seat(customers, fresh * new, state["discount"], _generator(names, first_seed + sweep))
                 drawn = fresh * np.where(customers > 0, new, state["unknown"])
-                chances.append((customers - state["discount"] * seats + drawn) / (seated + state["strength"]))
+                chances.append((customers - state["discount"] * seats + drawn) / (state["customers"] + state["strength"]))
             mean = np.mean(chances, axis=0) if chances else np.full(len(names), 0.5)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.log10(np.maximum(mean, 1e-290)))], names=[*batch.schema.names, "log_chance"])
 
-    scored = stored(words.mapInArrow(predict, T.StructType([*words.schema, T.StructField("log_chance", T.DoubleType())])), "lm-vocabulary")
+    return words.mapInArrow(predict, T.StructType([*words.schema, T.StructField("log_chance", T.DoubleType())]))
+
+
+def _with_levels_above(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """``pairs`` with the tables of the word before (followers) and the log_chance of the word after."""
+    befores, afters = words.select(F.col("word").alias("before"), "followers"), words.select(F.col("word").alias("after"), "log_chance")
+    return pairs.join(befores, "before").join(afters, "after")
+
+
+def seat_followers(pairs: DataFrame, words: DataFrame, discount: float, sweep: int) -> DataFrame:
+    """Sample at how many tables the occurrences of each pair (pair, before, after, n) sit in the restaurant of the word before.
+
+    ``words`` has the tables of each such restaurant (followers) and each word's log_chance.
+    """
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rng = _generator(batch.column("pair").to_pylist(), 200 + sweep)
+            tables = seat(batch.column("n").to_numpy(), batch.column("fresh").to_numpy(), discount, rng)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(tables.astype(np.int64))], names=[*batch.schema.names[:-1], "tables"])
+
+    fresh = (1.0 + discount * F.col("followers")) * F.pow(F.lit(10.0), F.col("log_chance"))
+    weighed = _with_levels_above(pairs, words).select("pair", "before", "after", "n", fresh.alias("fresh"))
+    return weighed.sortWithinPartitions("pair").mapInArrow(sample, "pair string, before string, after string, n long, tables long")
+
+
+def _count_tables(words: DataFrame, seated: DataFrame) -> DataFrame:
+    """``words``, which count one table for each pair, with all tables of the pairs in ``seated``."""
+    sides = {"followers": "before", "follows": "after"}
+    for column, side in sides.items():
+        more = seated.where("tables > 1").groupBy(F.col(side).alias("word")).agg(F.sum(F.col("tables") - 1).alias("_more"))
+        words = words.join(more, "word", "left").withColumn(column, F.col(column) + F.coalesce("_more", F.lit(0))).drop("_more")
+    return words
+
+
+def fit_language_model(docs: DataFrame, sweeps: int = 3) -> WordModel:
+    """Learn from the rows of ``docs`` (text, training) whose ``training`` is true; all others only name words to score."""
+    before, after = (F.substring_index("pair", " ", k) for k in (1, -1))
+    pairs = stored(count_pairs(docs), "lm-pairs").select("pair", before.alias("before"), after.alias("after"), "n")
+    followers = pairs.groupBy(F.col("before").alias("word")).agg(F.count("*").alias("followers"))
+    follows = pairs.groupBy(F.col("after").alias("word")).agg(F.count("*").alias("follows"))
+    one_table_each = stored(count_words(docs).join(followers, "word", "left").join(follows, "word", "left").fillna(0, ["followers", "follows"]), "lm-words")
     few = pairs.agg(F.count_if(F.col("n") == 1).alias("once"), F.count_if(F.col("n") == 2).alias("twice")).first()
     discount = _discount(few["once"], few["twice"])
+    # A pair seen once has one table whatever is drawn, so only the others are seated.
+    seated = pairs.where("n > 1").withColumn("tables", F.lit(1).cast("long"))
+    words, state = one_table_each, _present_state(one_table_each)
+    tokens, distinct = state["tokens"], state["distinct"]
+    spelling = Spelling(Spelling.symbols(_characters(words)), [])
+    samples: list[tuple[Spelling, dict]] = []
+    rng = np.random.default_rng(1)
+    # The first sweep seats every word at one table; each sweep also finds how much of the last spelling model is known words.
+    for sweep in range(sweeps + 2 if tokens else 0):
+        dishes, customers, tables, known = _table_counts(words, spelling, state, sweep)
+        if sweep:
+            samples.append((spelling, state | {"unknown": max(1.0 - known, 1e-9)}))
+        spelling = Spelling(spelling.symbol_of, sample_restaurants(dishes, customers, spelling.levels or None, rng))
+        state = state | {"tables": tables}
+        if sweep < 2:
+            now = _chances(words, [(spelling, state | {"unknown": 1e-9})], 300 + sweep)
+            seated = stored(seat_followers(pairs.where("n > 1"), now, discount, sweep), "lm-seated-pairs")
+            words = stored(_count_tables(one_table_each, seated), "lm-words")
+            state = _present_state(words) | {"tables": tables}
+
+    scored = stored(_chances(words, samples[1:], 100), "lm-vocabulary")
     fresh = 1.0 + discount * F.col("followers")  # the weight of a new table after a word
     left = F.when(F.col("n") > 0, F.log10(fresh / (F.col("n") + 1.0))).otherwise(0.0)
-    befores, afters = scored.select(F.col("word").alias("before"), "followers"), scored.select(F.col("word").alias("after"), "log_chance")
-    added = F.log10(1 + (F.col("n") - discount) / (fresh * F.pow(F.lit(10.0), F.col("log_chance"))))
-    gains = pairs.join(befores, "before").join(afters, "after").select(F.col("pair").alias("word"), "n", added.alias("log_chance"))
+    added = F.log10(1 + (F.col("n") - discount * F.col("tables")) / (fresh * F.pow(F.lit(10.0), F.col("log_chance"))))
+    all_pairs = pairs.where("n = 1").withColumn("tables", F.lit(1).cast("long")).unionByName(seated)
+    gains = _with_levels_above(all_pairs, scored).select(F.col("pair").alias("word"), "n", added.alias("log_chance"))
     return WordModel(scored.select("word", "n", (F.col("log_chance") + left).alias("log_chance")), stored(gains, "lm-pair-gains"), tokens, distinct)
 
 

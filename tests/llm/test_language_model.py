@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from probelake.llm import jobs
-from probelake.llm.language_model import fit_language_model, score_texts
+from probelake.llm import jobs, language_model
+from probelake.llm.language_model import fit_language_model, score_texts, seat_followers
 from probelake.llm.seating import SYMBOLS, Spelling, character_chance, sample_restaurants, seat, spelled, summed
 from probelake.llm.words import WORD_PATTERN
 
@@ -78,3 +78,33 @@ def test_seating_follows_the_restaurant_process():
         plain.append(tables)
     got = seat(np.full(4000, customers), np.full(4000, fresh), discount, rng)
     assert got.mean() == pytest.approx(np.mean(plain), rel=0.03)
+
+
+def test_followers_are_seated_by_the_restaurant_process(spark):
+    words = spark.createDataFrame([("a", 3, -1.0), ("b", 1, math.log10(0.8))], "word string, followers long, log_chance double")
+    pairs = spark.range(2000).selectExpr("concat('a b', id) pair", "'a' before", "'b' after", "40L n")
+    rng, discount = np.random.default_rng(3), 0.5
+    fresh, plain = 0.8 * (1 + 3 * discount), []
+    for _ in range(2000):
+        tables = 1
+        for seated in range(1, 40):
+            tables += rng.random() < fresh / (fresh + seated - discount * tables)
+        plain.append(tables)
+    got = [r.tables for r in seat_followers(pairs, words, discount, 0).collect()]
+    assert len(got) == 2000 and np.mean(got) == pytest.approx(np.mean(plain), rel=0.05)
+
+
+def test_tables_of_followers_are_customers_of_the_words(spark, monkeypatch):
+    seen = {}
+
+    def kept(df, name, store=language_model.stored):
+        seen[name] = store(df, name)
+        return seen[name]
+
+    monkeypatch.setattr(language_model, "stored", kept)
+    docs = spark.createDataFrame([(" ".join(["a b"] * 200), True), ("c d", True)], "text string, training boolean")
+    fit_language_model(docs)
+    tables = {r.word: (r.followers, r.follows) for r in seen["lm-vocabulary"].collect()}
+    pairs = seen["lm-pairs"].count()
+    assert sum(f for f, _ in tables.values()) == sum(f for _, f in tables.values()) > pairs
+    assert tables["b"][1] > 1 and tables["d"] == (1, 1)
