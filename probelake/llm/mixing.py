@@ -122,22 +122,30 @@ def mixed(docs: DataFrame, schedule: DataFrame) -> DataFrame:
 
     Rows that share a doc_id are told apart by source, size and, if those tie, by number.
     """
-    columns = docs.columns
-    keys = ["_id", "_source", "_size", "_nth"]
-    nth = F.row_number().over(Window.partitionBy("_id", "_source", "_size").orderBy(F.lit(0)))
+    keys = ["_id", "_source", "_size"]
     packed = docs.select(
-        F.struct(*columns).alias("_row"),
         F.col("doc_id").alias("_id"),
         F.col("source").alias("_source"),
         word_count(F.col("text")).alias("_size"),
-    ).withColumn("_nth", nth)
+        F.struct(*docs.columns).alias("_row"),
+        F.lit(None).cast("array<double>").alias("moments"),
+    )
     moments = schedule.where("taken > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("size").alias("_size"), "moments"
-    ).withColumn("_nth", nth)
-    same = [packed[k].eqNullSafe(moments[k]) for k in keys]
+        F.col("doc_id").alias("_id"),
+        F.col("source").alias("_source"),
+        F.col("size").alias("_size"),
+        F.lit(None).cast(packed.schema["_row"].dataType).alias("_row"),
+        "moments",
+    )
+    # Rows and their moments are dealt out together, so that whole texts are shuffled once here and once for the order.
+    together = packed.unionByName(moments).withColumn("_is_row", F.col("_row").isNotNull()).repartition(*keys)
+    nth = F.row_number().over(Window.partitionBy(*keys, "_is_row").orderBy(F.lit(0)))
+    own = F.max("moments").over(Window.partitionBy(*keys, "_nth"))
     return (
-        packed.join(moments, same)
-        .select("_row", F.explode("moments").alias("_at"))
+        together.withColumn("_nth", nth)
+        .withColumn("_own", own)
+        .where("_is_row")
+        .select("_row", F.explode("_own").alias("_at"))
         .orderBy("_at")
         .select("_row.*")
     )

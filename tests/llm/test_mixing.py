@@ -63,3 +63,12 @@ def test_odd_rows_are_scheduled_and_repeated_whole(spark):
     texts = [r.text for r in out.collect()]
     assert sum(len(t.split()) for t in texts) == sum(r.taken for r in rows)
     assert curriculum(docs.limit(0)).count() == 0
+
+
+def test_whole_texts_are_shuffled_once_by_row_and_once_by_moment(spark):
+    docs = spark.createDataFrame([(1, "a b", "x"), (None, "c", None)], "doc_id long, text string, source string")
+    schedule = spark.createDataFrame([(1, "x", 2, 2, [0.5]), (None, None, 1, 3, [0.1, 0.4, 0.8])], "doc_id long, source string, size long, taken long, moments array<double>")
+    out = mixed(docs, schedule)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange " in line for line in plan.splitlines()) == 2, plan
+    assert [r.text for r in out.collect()] == ["c", "c", "a b", "c"]
