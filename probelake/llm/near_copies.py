@@ -8,8 +8,9 @@ estimated similarity, corrected for chance collisions, can reach the threshold a
 compared on their full sets.
 
 Only what is needed to connect documents is compared: in every band each class
-meets the smallest class of its bucket and one drawn by a hash. Classes of a bucket
-that are then still unconnected are compared if they share one of their rarest shingles.
+meets the smallest class of its bucket. In buckets that are then still unconnected, each
+meets one drawn by a hash; what even that leaves apart is compared if it shares one of
+its rarest shingles.
 """
 
 from __future__ import annotations
@@ -211,17 +212,28 @@ def near_copies(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> D
     members = stored(bands.join(meetings, "key"), "copy-meetings")
     sets = stored(_full_sets(docs.select("doc_id", "text").join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi"), shingle_words), "copy-sets")
 
-    stars = members.select("id", F.explode(F.array("low", "drawn")).alias("center")).where("id != center")
-    pairs = stars.select(F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b")).distinct()
     left, right = _sides(classes)
-    met = pairs.join(left, "a").join(right, "b").where(_hopeful(percent)).select("a", "b", "n_a", "n_b")
-    links = stored(_confirmed(met, sets, percent), "copy-links")
+
+    def meet(stars: DataFrame) -> DataFrame:
+        pairs = stars.where("id != center").select(F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b")).distinct()
+        met = pairs.join(left, "a").join(right, "b").where(_hopeful(percent)).select("a", "b", "n_a", "n_b")
+        # Stored, so that Spark knows how few they are and need not shuffle all sets for them.
+        return stored(_confirmed(stored(met, "copy-pairs"), sets, percent), "copy-links")
+
+    def still_apart(joined: DataFrame) -> DataFrame:
+        """The members of buckets whose classes are in different components."""
+        placed = members.join(joined, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
+        return placed.join(apart, "key")
+
+    links = meet(members.select("id", F.col("low").alias("center")))
     joined = stored(components(links), "copy-components")
+    drawn_links = meet(still_apart(joined).select("id", F.col("drawn").alias("center")))
+    if drawn_links.limit(1).count():
+        links = links.unionByName(drawn_links)
+        joined = stored(components(links), "copy-components")
 
-    # What the stars left apart: classes that share a bucket but are in different components.
-    placed = members.join(joined, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    apart = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y").select("key")
-    open_ = stored(placed.join(apart, "key").select("id", "component").distinct(), "copy-apart")
+    open_ = stored(still_apart(joined).select("id", "component").distinct(), "copy-apart")
     rest = _sharing_rare_shingles(open_.join(sets, "id"), percent).join(left, "a").join(right, "b").where(_hopeful(percent))
     more = stored(_confirmed(rest.select("a", "b", "n_a", "n_b"), sets, percent), "copy-links")
     final = components(links.unionByName(more)) if more.limit(1).count() else joined

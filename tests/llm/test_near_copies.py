@@ -4,6 +4,7 @@ import random
 import re
 
 from probelake.llm import jobs
+from probelake.llm import near_copies as near_copies_module
 from probelake.llm.near_copies import _sharing_rare_shingles, near_copies
 from probelake.llm.words import WORD_PATTERN
 
@@ -82,3 +83,23 @@ def test_rare_shingles_find_every_similar_pair(spark):
         (a, b) for a in sets for b in sets if a < b and 100 * len({*sets[a]} & {*sets[b]}) >= 80 * len({*sets[a]} | {*sets[b]})
     }
     assert similar and similar <= found
+
+
+def test_copies_of_one_text_are_compared_a_few_times_each(spark, monkeypatch):
+    #: Made-up copies of one text, each with a word of its own.
+    rng = random.Random(9)
+    texts = {}
+    for i in range(400):
+        words = [f"w{k}" for k in range(300)]
+        words[rng.randrange(300)] = f"n{i}"
+        texts[i] = " ".join(words)
+    compared, confirm = [], near_copies_module._confirmed
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return confirm(pairs, sets, percent)
+
+    monkeypatch.setattr(near_copies_module, "_confirmed", counted)
+    rows = near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    assert {r.component_id for r in rows} == {0}
+    assert sum(compared) < 6 * len(texts), compared
