@@ -145,6 +145,20 @@ def test_stream_counts_include_late_files(spark, data_dir):
     assert _rows(out, cols) == _rows(serving.prediction_counts(tables.read_table(spark, folder, "served_predictions")), cols)
 
 
+def test_stream_dedupe_writes_few_files_per_day(spark, tiny_dir):
+    folder, root = (tables.fresh_location(spark, n) for n in ("test_one_day", "test_one_day_out"))
+    die = tables.read_table(spark, tiny_dir, "die_results").limit(400)
+    die.withColumn("test_timestamp", F.lit(datetime(2026, 3, 1, 12))).coalesce(1).write.parquet(tables.table_path(folder, "die_results"))
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        die_streams.stream_dedupe_die(spark, folder, root)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    stored = [f for at, _, files in os.walk(root) if "/settled" not in at and "/_checkpoint" not in at for f in files if f.endswith(".parquet")]
+    assert 1 <= len(stored) <= 4
+
+
 def test_late_rows_are_settled(spark):
     # Made-up: the stream emitted one of three keys, and a later repeat of it.
     row = "stdf_filename string, die_x int, die_y int, test_timestamp timestamp, bin int"
