@@ -45,7 +45,14 @@ def prediction_evidence(log: DataFrame, die: DataFrame) -> DataFrame:
     needed = versions.select(*WAFER, "version").distinct()
     until = F.timestamp_micros(F.col("version").cast("long") * _DAY_MICROS)
     rows = die.join(needed, WAFER).where(F.col("ingestion_timestamp") < until)
-    files = rows.groupBy("version", *WAFER_KEY).agg(F.array_sort(F.collect_set("stdf_filename")).alias("source_files"))
+    # One row per file and wafer: a file counts from its first die on, so its die need not be joined for it.
+    loaded = die.groupBy(*WAFER_KEY, "stdf_filename").agg(F.min("ingestion_timestamp").alias("ingestion_timestamp"))
+    files = (
+        loaded.join(needed, WAFER)
+        .where(F.col("ingestion_timestamp") < until)
+        .groupBy("version", *WAFER_KEY)
+        .agg(F.array_sort(F.collect_set("stdf_filename")).alias("source_files"))
+    )
     wafers = wafer_features(rows, extra_keys=["version"]).select(
         "version", *WAFER_KEY, F.array(*[F.col(c).cast("double") for c in FEATURES]).alias("features")
     )

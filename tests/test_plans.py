@@ -2,6 +2,7 @@
 and the relational operators run without Python."""
 
 
+from probelake.operators import evidence
 from probelake.operators import features as feat
 from probelake.operators import quality, reports, spatial, stats
 from probelake.sources import tables
@@ -55,3 +56,9 @@ def test_measurement_maps_stay_out_of_the_shuffle(spark, data_dir):
     plan = _plan(feat.wafer_features(tables.read_table(spark, data_dir, "die_results"))).splitlines()
     shuffle = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning" in line)
     assert not any("parametric_tests#" in line for line in plan[:shuffle]), plan
+
+
+def test_evidence_joins_files_and_not_their_die(spark, tiny_dir):
+    log, die = (tables.read_table(spark, tiny_dir, name) for name in ("served_predictions", "die_results"))
+    plan = _plan(evidence.prediction_evidence(log, die))
+    assert "partial_min(ingestion_timestamp" in plan, plan
