@@ -105,6 +105,29 @@ def test_tables_of_followers_are_customers_of_the_words(spark, monkeypatch):
     docs = spark.createDataFrame([(" ".join(["a b"] * 200), True), ("c d", True)], "text string, training boolean")
     fit_language_model(docs)
     tables = {r.word: (r.followers, r.follows) for r in seen["lm-vocabulary"].collect()}
-    pairs = seen["lm-pairs"].count()
+    pairs = 7  # different ones in docs, with the ends of texts
     assert sum(f for f, _ in tables.values()) == sum(f for _, f in tables.values()) > pairs
     assert tables["b"][1] > 1 and tables["d"] == (1, 1)
+
+
+def test_scores_do_not_depend_on_which_words_are_numbered(spark):
+    # Made-up texts in which no pair or word is repeated, so that nothing is drawn by chance.
+    training = spark.createDataFrame([("A b c d e", True), ("b c new", False)], "text string, training boolean")
+    texts = spark.createDataFrame([(1, "a b c d e"), (2, "c b new"), (3, None), (4, "d e never")], "id long, text string")
+    scores = []
+    for numbered in (0, 100):
+        model = fit_language_model(training, most_numbered=numbered)
+        scores += [sorted(tuple(r) for r in score_texts(texts, model, ["id"], common).collect()) for common in (0, 100)]
+    assert [r[:3] for r in scores[0]] == [(1, 6, 6), (2, 4, 3), (3, 1, 1), (4, 4, 3)]
+    for other in scores[1:]:
+        assert np.array(other) == pytest.approx(np.array(scores[0]), rel=1e-5)
+
+
+def test_pairs_of_numbered_words_take_few_bytes(spark):
+    rng = np.random.default_rng(5)
+    # Made-up texts of numbers, nearly every pair of which is another one.
+    texts = [(" ".join(map(str, rng.integers(1000, 4000, 2000))), True) for _ in range(100)]
+    model = fit_language_model(spark.createDataFrame(texts, "text string, training boolean"), sweeps=1)
+    assert model.pairs.count() == 0
+    size, pairs = model.lists.selectExpr("sum(length(pairs) + length(counts))", "sum(once + twice)").first()
+    assert pairs > 190_000 and size < 4 * pairs
